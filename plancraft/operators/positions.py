@@ -4,8 +4,9 @@
 in one task, which breaks on a budget holding a large share of the data.
 Instead the rows are range-partitioned on (group, order): each task numbers
 its slice, a small table of slice counts gives each slice its offset inside
-the group, and the offset is added back. The range bounds are fixed once, so a
-recomputed task numbers its rows the same way.
+the group, and the offset is added back. Range bounds come from sampling, which
+can differ between two evaluations of the same input, so the numbered slices
+are checkpointed once and both the counts and the final join read that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancraft.session import cut_lineage
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -35,11 +38,13 @@ def number_rows(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order_cols)))
+    local = cut_lineage(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order_cols)))
+    )
     counts = local.groupBy("_pid", *by).agg(F.max("_local").alias("_cnt"))
     prior = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *by, F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
-    out = _null_safe_join(local, offsets, ["_pid", *by])
+    out = _null_safe_join(local, F.broadcast(offsets), ["_pid", *by])
     return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_pid", "_local", "_off")
 
 
