@@ -157,17 +157,18 @@ def consolidate_cells(
         "budget_header_id", budget_options().alias("opts")
     )
     tree = explode_hierarchy(cost_centers, as_of).select("cost_center_id")
-    counted = lines.join(sources.select("budget_header_id"), "budget_header_id", "left_semi").join(
-        tree, "cost_center_id", "left_semi"
-    )
+    source_lines = lines.join(sources.select("budget_header_id"), "budget_header_id", "left_semi")
+    counted = source_lines.join(tree, "cost_center_id", "left_semi")
+    # A line's opposite may sit anywhere in the budget; only lines of counted cells are eliminated.
     if eliminations == "reference":
-        elim = eliminate_by_reference(counted, accounts)
+        elim = eliminate_by_reference(source_lines, accounts)
     elif eliminations == "adjacent":
-        elim = eliminate_adjacent(counted, accounts).join(
-            counted.select("budget_line_item_id", "budget_header_id", *CELL), ["budget_header_id", "budget_line_item_id"]
+        elim = eliminate_adjacent(source_lines, accounts).join(
+            source_lines.select("budget_line_item_id", "budget_header_id", *CELL), ["budget_header_id", "budget_line_item_id"]
         )
     else:
         raise ValueError(f"unknown elimination method {eliminations!r}")
+    elim = elim.join(tree, "cost_center_id", "left_semi")
     parts = counted.select(
         "budget_header_id", *CELL, final_amount().alias("c"), F.lit(0).cast("decimal(19,4)").alias("e"), F.lit(1).alias("n")
     ).unionByName(

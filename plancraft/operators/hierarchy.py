@@ -251,11 +251,14 @@ def hierarchy_defects(
     max_depth: int = 10,
     include_inactive: bool = False,
 ) -> DataFrame:
-    """Cost centers the tree walk never reaches, with the first reason that applies.
-
-    ORPHAN (a parent id names no row on the way up), CYCLE (the walk revisits a
-    node), EXCLUDED (the node or an ancestor does not qualify on ``as_of``),
-    TOO_DEEP (deeper than ``max_depth`` below its root).
+    """Cost centers the tree walk never reaches, with the first reason met walking up.
+
+    Walking up from the node, each step checks in turn: the parent id names no
+    row (ORPHAN), the node was already visited (CYCLE), the node does not
+    qualify on ``as_of`` (EXCLUDED). Every existing node on the walk is visited
+    before the walk can end in a missing parent or a revisit, so a
+    non-qualifying node anywhere on the chain makes it EXCLUDED. A chain that
+    reaches a root cleanly but is deeper than ``max_depth`` is TOO_DEEP.
     """
     reached = explode_hierarchy(cost_center, as_of, root_id, max_depth, include_inactive).select(
         F.col("cost_center_id").alias("_r")
@@ -264,9 +267,9 @@ def hierarchy_defects(
     top = _jump_to_top(cost_center, ok)
     missing = top.join(reached, top["cost_center_id"] == reached["_r"], "left_anti")
     reason = (
-        F.when(F.col("end") == "ORPHAN", F.lit("ORPHAN"))
+        F.when(~F.col("all_ok"), F.lit("EXCLUDED"))
+        .when(F.col("end") == "ORPHAN", F.lit("ORPHAN"))
         .when(F.col("end") == "CYCLE", F.lit("CYCLE"))
-        .when(~F.col("all_ok"), F.lit("EXCLUDED"))
         .when(F.col("depth") > max_depth, F.lit("TOO_DEEP"))
         .otherwise(F.lit("OUTSIDE_ROOT"))
     )
