@@ -7,9 +7,10 @@ take the parameters explicitly.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plancraft.operators import allocation as A
 from plancraft.operators import close as CL
@@ -20,14 +21,35 @@ from plancraft.operators import imports as I
 from plancraft.operators import integrity as G
 from plancraft.operators import reconciliation as X
 from plancraft.operators import reporting as R
+from plancraft.plans import close as close_plan
+from plancraft.plans import consolidation as consolidation_plan
+from plancraft.plans import forecast as forecast_plan
+from plancraft.plans import imports as import_plan
+from plancraft.plans import maintenance as maintenance_plan
+from plancraft.plans import reconciliation as reconciliation_plan
+from plancraft.plans.run import Run
+from plancraft.session import scratch_path
 from plancraft.sources.tables import PlanningTables, load_tables
 from plancraft.sources.tables import table_counts as _table_counts
+from plancraft.sql_surface import register_sql_surface as _register
+
+# The period the close and lock jobs act on: October 2026.
+CLOSE_PERIOD_ID = 62
 
 
 def _t(spark: SparkSession, root: str) -> PlanningTables:
     return load_tables(spark, root)
 
 
+def _run(root: str, job: str) -> Run:
+    """A run whose id is derived from the job and its input, so a rerun repeats exactly."""
+    return Run(run_id=str(uuid.uuid5(uuid.NAMESPACE_URL, f"{root}|{job}")))
+
+
+def _out(spark: SparkSession, job: str) -> str:
+    return scratch_path(spark, job)
+
+
 # -- hierarchy ---------------------------------------------------------------
 
 def explode_hierarchy(spark, root):
@@ -57,8 +79,7 @@ def cost_centers_as_of(spark, root):
 
 
 def version_cost_centers(spark, root):
-    t = _t(spark, root)
-    return H.version_cost_centers(t.cost_center, t.cost_center_history)
+    return maintenance_plan.version_cost_centers(_t(spark, root), _out(spark, "version_cost_centers"))
 
 
 # -- reporting ---------------------------------------------------------------
@@ -134,9 +155,7 @@ def table_counts(spark, root):
 
 
 def purge_budgets(spark, root):
-    t = _t(spark, root)
-    report, _, _ = G.purge_budgets(t.budget_header, t.budget_line_item)
-    return report
+    return maintenance_plan.purge_budgets(_t(spark, root), _out(spark, "purge_budgets")).report
 
 
 def journal_balance_check(spark, root):
@@ -150,7 +169,7 @@ def late_journal_postings(spark, root):
 
 
 def load_planning_tables(spark, root):
-    return G.load_counts(_t(spark, root))
+    return maintenance_plan.load_planning_tables(_t(spark, root), _out(spark, "load_planning_tables"))
 
 
 # -- consolidation -----------------------------------------------------------
@@ -170,8 +189,7 @@ def eliminate_adjacent(spark, root):
 
 
 def consolidate_budgets(spark, root):
-    t = _t(spark, root)
-    return C.consolidate_cells(t.budget_header, t.budget_line_item, t.cost_center, t.gl_account)
+    return consolidation_plan.consolidate(_t(spark, root), _out(spark, "consolidate_budgets"), _run(root, "consolidate")).cells
 
 
 # -- allocation --------------------------------------------------------------
@@ -255,8 +273,7 @@ def forecast_seasonal(spark, root):
 
 
 def rolling_forecast(spark, root):
-    t = _t(spark, root)
-    return FC.rolling_forecast(_history(t), t.fiscal_period)
+    return forecast_plan.rolling_forecast(_t(spark, root), _out(spark, "rolling_forecast"), _run(root, "forecast")).forecast
 
 
 def forecast_pivot(spark, root):
@@ -282,7 +299,7 @@ def _pairs(t: PlanningTables) -> DataFrame:
 
 
 def reconcile_intercompany(spark, root):
-    return _pairs(_t(spark, root))
+    return reconciliation_plan.reconcile(_t(spark, root), _out(spark, "reconcile_intercompany"), _run(root, "reconcile")).pairs
 
 
 def match_intercompany_lines(spark, root):
@@ -292,7 +309,8 @@ def match_intercompany_lines(spark, root):
 
 def adjustment_journal(spark, root):
     t = _t(spark, root)
-    return X.adjustment_journal_lines(_pairs(t), t.cost_center)
+    r = reconciliation_plan.reconcile(t, _out(spark, "adjustment_journal"), _run(root, "reconcile"))
+    return X.adjustment_journal_lines(r.pairs, t.cost_center)
 
 
 def reconciliation_stats(spark, root):
@@ -320,7 +338,8 @@ def resolve_import_keys(spark, root):
 
 
 def import_budget_batches(spark, root):
-    return I.import_budget_batches(_verdicts(_t(spark, root)))
+    r = import_plan.import_budgets(_t(spark, root), _out(spark, "import_budget_batches"), _run(root, "import"))
+    return I.import_budget_batches(r.verdicts)
 
 
 def import_batch_summary(spark, root):
@@ -349,5 +368,27 @@ def active_budgets(spark, root):
 
 
 def lock_period(spark, root):
-    t = _t(spark, root)
-    return CL.lock_changes(t.fiscal_period, t.budget_header, 62)
+    return maintenance_plan.lock_period(_t(spark, root), _out(spark, "lock_period"), CLOSE_PERIOD_ID, _run(root, "lock")).changes
+
+
+def close_period(spark, root):
+    """Soft close of October 2026: the step log of validation, consolidation, allocation, reconciliation and lock."""
+    return close_plan.close_period(_t(spark, root), _out(spark, "close_period"), CLOSE_PERIOD_ID, _run(root, "close")).log
+
+
+def close_report(spark, root):
+    """The report of a hard close of October 2026 (blocked while earlier months of 2026 are open)."""
+    return close_plan.close_period(
+        _t(spark, root), _out(spark, "close_report"), CLOSE_PERIOD_ID, _run(root, "close"), close_type="HARD"
+    ).report
+
+
+def register_sql_surface(spark, root):
+    """Register tables, views and functions, then compare every budget with its base through SQL alone."""
+    _register(spark, _t(spark, root))
+    return spark.sql(
+        "SELECT v.*, p.path AS cost_center_path "
+        "FROM budget_header h JOIN budget_header b ON b.budget_header_id = h.base_budget_header_id, "
+        "LATERAL budget_variance(h.budget_header_id, h.base_budget_header_id, 100) v "
+        "LEFT JOIN cost_center_paths p ON p.cost_center_id = v.cost_center_id"
+    )
