@@ -29,7 +29,9 @@ from plancraft.plans import maintenance as maintenance_plan
 from plancraft.plans import reconciliation as reconciliation_plan
 from plancraft.plans.run import Run
 from plancraft.session import scratch_path
-from plancraft.sources.tables import PlanningTables, load_tables
+from plancraft.sources.tables import PlanningTables, load_tables, stream_path
+from plancraft.streaming import imports as import_stream
+from plancraft.streaming import summary as summary_stream
 from plancraft.sources.tables import table_counts as _table_counts
 from plancraft.sql_surface import register_sql_surface as _register
 
@@ -342,6 +344,22 @@ def import_budget_batches(spark, root):
     return I.import_budget_batches(r.verdicts)
 
 
+def import_budget_stream(spark, root):
+    """Import batches as their rows arrive on a file stream; the verdicts of every applied row."""
+    return import_stream.import_stream(
+        _t(spark, root), stream_path(root, "budget_import"), _out(spark, "import_budget_stream"), _run(root, "import")
+    )
+
+
+def refresh_consolidation_summary(spark, root):
+    """The consolidation summary maintained from a stream of budget line versions."""
+    t = _t(spark, root)
+    dims = {n: t.table(n) for n in ("budget_header", "gl_account", "cost_center", "fiscal_period")}
+    return summary_stream.refresh_consolidation_summary(
+        spark, stream_path(root, "budget_line_item"), _out(spark, "refresh_consolidation_summary"), dims
+    )
+
+
 def import_batch_summary(spark, root):
     t = _t(spark, root)
     return I.import_batch_summary(_verdicts(t), t.import_batch)

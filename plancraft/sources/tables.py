@@ -14,6 +14,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A file-stream source path for a table stored as one Parquet file or as a folder of parts.
+
+    A file stream needs a glob or a folder; the one-character class matches the
+    table's own name either way.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one planning table with its declared schema; nothing is inferred."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
