@@ -19,13 +19,26 @@ def duck_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A double that equals another within a relative 1e-9 (sums in another order differ in the last bits).
+
+    All doubles hash alike, so Counter comparison falls back to equality.
+    """
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, (dt.datetime, dt.date)):
