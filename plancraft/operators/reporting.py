@@ -32,25 +32,27 @@ def version_pairs(headers: DataFrame) -> DataFrame:
 
 
 def _pair_sides(lines: DataFrame, pairs: DataFrame, value) -> DataFrame:
-    """Each line once as the comparison side of its budget's pair and once per pair it is the base of."""
-    cmp_side = lines.join(pairs, "budget_header_id").select(
+    """Each line tagged once per role it plays: comparison side of its own pair, base side of every pair based on it.
+
+    The roles table has two rows per version pair (a dimension-sized table), so
+    the fact is scanned once and joined to it without a shuffle of the fact.
+    """
+    roles = pairs.select(
+        F.col("budget_header_id").alias("_role_budget"),
         F.col("budget_header_id").alias("comparison_budget_id"),
         F.col("base_budget_header_id").alias("base_budget_id"),
-        *CELL,
         F.lit("C").alias("side"),
-        value.alias("value"),
-    )
-    base_pairs = pairs.select(
-        F.col("budget_header_id").alias("comparison_budget_id"), F.col("base_budget_header_id").alias("_b")
+    ).unionByName(
+        pairs.select(
+            F.col("base_budget_header_id").alias("_role_budget"),
+            F.col("budget_header_id").alias("comparison_budget_id"),
+            F.col("base_budget_header_id").alias("base_budget_id"),
+            F.lit("B").alias("side"),
+        )
     )
-    base_side = lines.join(base_pairs, lines["budget_header_id"] == base_pairs["_b"]).select(
-        "comparison_budget_id",
-        F.col("_b").alias("base_budget_id"),
-        *CELL,
-        F.lit("B").alias("side"),
-        value.alias("value"),
+    return lines.join(roles, lines["budget_header_id"] == roles["_role_budget"]).select(
+        "comparison_budget_id", "base_budget_id", *CELL, "side", value.alias("value")
     )
-    return cmp_side.unionByName(base_side)
 
 
 def budget_variance(
