@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.codes import clean_text, parse_amount_text, parse_int_text
+from plancraft.operators.positions import top_n_per_group
 
 FINDING_ORDER = (
     "MISSING_ACCOUNT",
@@ -252,8 +253,7 @@ def import_error_summary(verdicts: DataFrame) -> DataFrame:
 
 def rejected_import_sample(verdicts: DataFrame, n: int = 100) -> DataFrame:
     """Per batch, the ``n`` rejected rows with the lowest line numbers, with their raw text fields."""
-    w = Window.partitionBy("batch_id").orderBy("line_no")
-    rej = verdicts.filter(F.col("action") == "REJECTED").withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    rej = top_n_per_group(verdicts.filter(F.col("action") == "REJECTED"), ["batch_id"], ["line_no"], n, "_rn")
     return rej.select(
         "batch_id",
         "line_no",

@@ -53,3 +53,21 @@ def assign_ids(df: DataFrame, order: list[Column | str], start: Column | int, na
     numbered = number_rows(df.withColumn("_all", F.lit(0)), ["_all"], order, "_seq").drop("_all")
     base = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(name, (base + F.col("_seq")).cast("bigint")).drop("_seq")
+
+
+def top_n_per_group(df: DataFrame, by: list[str], order: list[Column | str], n: int, name: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each ``by`` group in ``order`` (a total order), numbered from 1.
+
+    Each input partition first keeps its own first ``n`` per group, so the final
+    ranking sees at most ``n`` rows per group and input partition, however
+    large one group is.
+    """
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    local = (
+        df.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.row_number().over(Window.partitionBy("_part", *by).orderBy(*order_cols)))
+        .filter(F.col("_local") <= n)
+        .drop("_part", "_local")
+    )
+    ranked = local.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_cols)))
+    return ranked.filter(F.col(name) <= n)
