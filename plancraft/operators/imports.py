@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.codes import clean_text, parse_amount_text, parse_int_text
-from plancraft.operators.positions import top_n_per_group
+from plancraft.operators.positions import assign_ids, top_n_per_group
 
 FINDING_ORDER = (
     "MISSING_ACCOUNT",
@@ -118,9 +118,8 @@ def resolve_import_keys(raw: DataFrame, accounts: DataFrame, cost_centers: DataF
 
 
 def batch_order(batches: DataFrame) -> DataFrame:
-    """Batches with their apply order: received time, then batch id."""
-    w = Window.orderBy("received_date_time", "batch_id")
-    return batches.withColumn("batch_order", F.row_number().over(w))
+    """Batches with their apply order (1, 2, ...): received time, then batch id."""
+    return assign_ids(batches, ["received_date_time", "batch_id"], 0, "batch_order")
 
 
 def _finding(code: str, cond, severity) -> F.Column:
