@@ -18,7 +18,6 @@ every call is planned by Catalyst like any other query.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from plancraft.functions.money import final_amount
 from plancraft.operators import allocation as A
