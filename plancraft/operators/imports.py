@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.codes import clean_text, parse_amount_text, parse_int_text
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.operators.positions import assign_ids, top_n_per_group
 
 FINDING_ORDER = (
@@ -122,6 +123,23 @@ def batch_order(batches: DataFrame) -> DataFrame:
     return assign_ids(batches, ["received_date_time", "batch_id"], 0, "batch_order")
 
 
+def existing_cells(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Distinct (target budget, cell) of ``lines`` among the cells the staged ``rows`` name.
+
+    The staged cells are normally the small side: when their count is under the
+    broadcast bound the fact is filtered against them map-side, before anything
+    of the fact is shuffled, so the cost grows with the delivered rows.
+    """
+    wanted = rows.filter(F.col("gl_account_id").isNotNull() & F.col("cost_center_id").isNotNull() & F.col("fiscal_period_id").isNotNull()).select(
+        "target_budget_header_id", *CELL
+    ).distinct()
+    return (
+        lines.select(F.col("budget_header_id").alias("target_budget_header_id"), *CELL)
+        .join(broadcast_if_small(wanted), ["target_budget_header_id", *CELL], "left_semi")
+        .distinct()
+    )
+
+
 def _finding(code: str, cond, severity) -> F.Column:
     return F.when(cond, F.struct(F.lit(code).alias("code"), severity.alias("severity")))
 
@@ -178,7 +196,7 @@ def import_verdicts(
         .groupBy("target_budget_header_id", *CELL)
         .agg(F.min("batch_order").alias("_first_order"))
     )
-    existing = lines.select(F.col("budget_header_id").alias("target_budget_header_id"), *CELL).distinct().withColumn("_in_budget", F.lit(True))
+    existing = existing_cells(lines, rows).withColumn("_in_budget", F.lit(True))
     rows = rows.join(first_new, ["target_budget_header_id", *CELL], "left").join(existing, ["target_budget_header_id", *CELL], "left")
     exists = F.col("_resolved") & (
         F.coalesce("_in_budget", F.lit(False)) | F.coalesce(F.col("_first_order") < F.col("batch_order"), F.lit(False))

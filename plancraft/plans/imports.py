@@ -50,9 +50,10 @@ def import_budgets(
     # Per target cell: the first applying batch creates the line, the last one sets its amounts.
     w_last = Window.partitionBy("target_budget_header_id", *CELL).orderBy(F.col("batch_order").desc(), F.col("line_no").desc())
     latest = applied.withColumn("_rn", F.row_number().over(w_last)).filter("_rn = 1").drop("_rn")
+    wanted = latest.select("target_budget_header_id", *CELL)
     existing = tables.budget_line_item.select(
         F.col("budget_header_id").alias("target_budget_header_id"), *CELL, "budget_line_item_id"
-    )
+    ).join(wanted, ["target_budget_header_id", *CELL], "left_semi")
     first_batch = (
         applied.filter(F.col("action") == "INSERTED")
         .groupBy("target_budget_header_id", *CELL)
