@@ -223,6 +223,7 @@ def eligible_rules(spark, root):
 
 
 def run_cost_allocation(spark, root):
+    """The allocated rows of every approved budget (the close writes them as lines through plans.allocation)."""
     t = _t(spark, root)
     return A.run_cost_allocation(t.budget_header, t.budget_line_item, t.allocation_rule, t.cost_center, t.gl_account)
 
@@ -390,7 +391,9 @@ def lock_period(spark, root):
 
 def close_period(spark, root):
     """Soft close of October 2026: the step log of validation, consolidation, allocation, reconciliation and lock."""
-    return close_plan.close_period(_t(spark, root), _out(spark, "close_period"), CLOSE_PERIOD_ID, _run(root, "close")).log
+    return close_plan.close_period(_t(spark, root), _out(spark, "close_period"), CLOSE_PERIOD_ID, _run(root, "close")).log.orderBy(
+        "step_number"
+    )
 
 
 def close_report(spark, root):
