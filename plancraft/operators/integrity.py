@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.money import final_amount, money_sum0
@@ -290,3 +290,27 @@ def late_journal_postings(journals: DataFrame, periods: DataFrame) -> DataFrame:
         F.datediff("posting_date", "period_end_date").cast("int").alias("days_late"),
         after_close.alias("after_close"),
     )
+
+
+NATURAL_KEY = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
+
+
+def append_new(lines: DataFrame, new: DataFrame, order: tuple[str, ...] = ("budget_line_item_id",)) -> tuple[DataFrame, DataFrame]:
+    """Lines to insert and lines refused: a new line whose natural key is taken is refused.
+
+    A key is taken when ``lines`` already hold it or an earlier row of ``new``
+    (in ``order``) does, so inserting the first result never breaks the key.
+    """
+    w = Window.partitionBy(*NATURAL_KEY).orderBy(*order)
+    ranked = new.withColumn("_rank", F.row_number().over(w))
+    taken = lines.select(*NATURAL_KEY).join(new.select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_semi").distinct()
+    first = ranked.filter(F.col("_rank") == 1).drop("_rank")
+    accepted = first.join(taken, NATURAL_KEY, "left_anti")
+    refused = ranked.filter(F.col("_rank") > 1).drop("_rank").unionByName(first.join(taken, NATURAL_KEY, "left_semi"))
+    return accepted, refused
+
+
+def delete_journals(journals: DataFrame, journal_lines: DataFrame, journal_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Journals and journal lines that remain after deleting ``journal_ids`` (a one-column DataFrame) with their lines."""
+    doomed = journal_ids.select(F.col(journal_ids.columns[0]).alias("journal_id")).distinct()
+    return journals.join(doomed, "journal_id", "left_anti"), journal_lines.join(doomed, "journal_id", "left_anti")

@@ -135,3 +135,37 @@ def stage_query(spark: SparkSession, url: str, query: str, properties: dict[str,
         text, ["account_number", "cost_center_code", "fiscal_year", "fiscal_month", "original_amount", "adjusted_amount", "notes"], 1, "line_no"
     ).select(F.lit(batch_id).alias("batch_id"), "line_no", *cols, F.lit(None).cast("string").alias("spread_method_code"))
     return stage_import_rows(numbered)
+
+
+def stage_frame(rows: DataFrame, batch_id: str = "FRAME") -> DataFrame:
+    """Staging rows from a DataFrame that already carries table ids (gl_account_id, cost_center_id, fiscal_period_id).
+
+    Ids it carries win over codes resolved later; a ``line_no`` column, when
+    present, keeps the caller's row order, otherwise rows are numbered by their ids.
+    """
+    cols = set(rows.columns)
+    keyed = rows.select(
+        *[
+            (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
+            for c, t in (
+                ("gl_account_id", "bigint"), ("cost_center_id", "bigint"), ("fiscal_period_id", "bigint"),
+                ("account_number", "string"), ("cost_center_code", "string"), ("fiscal_year", "int"), ("fiscal_month", "int"),
+                ("original_amount", "decimal(19,4)"), ("adjusted_amount", "decimal(19,4)"), ("spread_method_code", "string"),
+                ("notes", "string"),
+            )
+        ],
+        *([F.col("line_no").cast("bigint").alias("line_no")] if "line_no" in cols else []),
+    )
+    if "line_no" not in cols:
+        keyed = assign_ids(keyed, ["gl_account_id", "cost_center_id", "fiscal_period_id", "account_number", "cost_center_code"], 1, "line_no")
+    return keyed.withColumn("batch_id", F.lit(batch_id))
+
+
+def stage_table(spark: SparkSession, name: str, batch_id: str | None = None) -> DataFrame:
+    """Staging rows from a named table of text rows keyed by business codes (the delivered-row layout)."""
+    table = spark.table(name)
+    if "batch_id" not in table.columns:
+        table = table.withColumn("batch_id", F.lit(batch_id or name))
+    elif batch_id is not None:
+        table = table.withColumn("batch_id", F.lit(batch_id))
+    return stage_import_rows(table)
