@@ -25,6 +25,7 @@ class ImportRun:
     summary: DataFrame
     errors: DataFrame
     rejected_sample: DataFrame
+    report: DataFrame
 
 
 def import_budgets(
@@ -110,4 +111,28 @@ def import_budgets(
     summary = save(I.import_batch_summary(verdicts, batches), out_dir, "report_summary")
     errors = save(I.import_error_summary(verdicts), out_dir, "report_errors")
     sample = save(I.rejected_import_sample(verdicts), out_dir, "report_rejected_sample")
-    return ImportRun(verdicts, inserted, updated, quarantine, summary, errors, sample)
+    # One JSON document per batch; its arrays are bounded by the nine codes and the hundred-row sample.
+    err_docs = errors.groupBy("batch_id").agg(
+        F.sort_array(F.collect_list(F.struct("error_code", "finding_count", "max_severity"))).alias("errors")
+    )
+    sample_docs = sample.groupBy("batch_id").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "account_number", "cost_center_code", "error_codes"))).alias("_sample")
+    )
+    report = save(
+        summary.join(err_docs, "batch_id", "left")
+        .join(sample_docs, "batch_id", "left")
+        .select(
+            "batch_id",
+            F.to_json(
+                F.struct(
+                    "batch_id",
+                    F.struct("total_rows", "valid_rows", "invalid_rows", "imported_rows", "rejected_rows").alias("summary"),
+                    F.coalesce("errors", F.array()).alias("errors"),
+                    F.coalesce("_sample", F.array()).alias("rejected_sample"),
+                )
+            ).alias("report"),
+        ),
+        out_dir,
+        "report",
+    )
+    return ImportRun(verdicts, inserted, updated, quarantine, summary, errors, sample, report)
