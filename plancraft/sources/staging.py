@@ -7,6 +7,10 @@ layout, or whose year, month or amount text does not parse, is a bad record:
 it is returned in a second DataFrame with its file, line and reason instead
 of being dropped, and more than ``max_errors`` of them abort the load.
 
+``stage_csv``: delimited files with one header row and the eight import
+columns by position; values are trimmed, empty is NULL, and a line with the
+wrong number of fields is kept with the fields it has.
+
 ``stage_query``: rows keyed by business code from a query against a remote
 database over JDBC.
 """
@@ -118,6 +122,60 @@ def stage_fixed_width(
     return StagedFile(rows, bad)
 
 
+CSV_COLUMNS = RAW_TEXT
+
+
+def stage_csv(spark: SparkSession, path: str, batch_id: str | None = None, batch_id_pattern: str = r"([^/]+)$") -> StagedFile:
+    """Typed staging rows from CSV files (UTF-8, header row, optional double quotes), and the bad records.
+
+    All eight fields are read as text and parsed like delivered rows; a line
+    whose year, month or amount text does not parse is a bad record, returned
+    with its reason rather than dropped. Line numbers count the header as line 1.
+    """
+    schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
+    text = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", False)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    numbered = text.select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        *CSV_COLUMNS,
+    )
+    w = Window.partitionBy("file", "split").orderBy("_seq")
+    local = numbered.withColumn("_n", F.row_number().over(w))
+    sizes = local.groupBy("file", "split").agg(F.max("_n").alias("_size"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file", "split", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    raw = local.join(F.broadcast(offsets), ["file", "split"]).select(
+        (F.lit(batch_id) if batch_id is not None else F.regexp_extract("file", batch_id_pattern, 1)).alias("batch_id"),
+        # The header is line 1 of the file, so data lines start at 2.
+        (F.col("_off") + F.col("_n") + 1).cast("bigint").alias("line_no"),
+        "file",
+        *CSV_COLUMNS,
+    )
+    staged = stage_import_rows(raw, keep_raw=True).join(raw.select("batch_id", "line_no", "file"), ["batch_id", "line_no"])
+    reasons = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(f"raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"unparsable {c}"))
+                for c in ("fiscal_year", "fiscal_month", "original_amount", "adjusted_amount")
+            ]
+        )
+    )
+    flagged = staged.withColumn("reasons", reasons)
+    bad = flagged.filter(F.size("reasons") > 0).select("file", "batch_id", "line_no", F.array_join("reasons", "; ").alias("reason"))
+    rows = flagged.filter(F.size("reasons") == 0).select("batch_id", "line_no", *CSV_COLUMNS)
+    return StagedFile(rows, bad)
+
+
 def stage_query(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None, batch_id: str = "REMOTE") -> DataFrame:
     """Staging rows from a remote query returning the seven business-code columns (no spread method).
 

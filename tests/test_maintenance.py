@@ -36,3 +36,39 @@ def test_delete_journals_removes_their_lines(spark):
     assert journals.count() == t.consolidation_journal.count() - n
     assert lines.join(doomed, "journal_id", "left_semi").count() == 0
     assert lines.count() == t.consolidation_journal_line.join(doomed, "journal_id", "left_anti").count()
+
+
+def test_stage_csv_round_trip(spark, scratch_dir):
+    from plancraft.operators.imports import RAW_TEXT, stage_import_rows
+    from plancraft.sources.staging import stage_csv
+    from plancraft.sources.tables import read_table
+
+    folder = data_dir("odd")
+    raw = read_table(spark, folder, "budget_import").dropDuplicates(["batch_id", "line_no"])
+    # One CSV per batch, written in line order with a header; line breaks inside values become spaces.
+    flat = raw.select("batch_id", "line_no", *[F.regexp_replace(c, r"[\r\n]", " ").alias(c) for c in RAW_TEXT])
+    flat.repartition("batch_id").sortWithinPartitions("batch_id", "line_no").select(*RAW_TEXT, "batch_id").write.partitionBy("batch_id").option("header", True).csv(f"{scratch_dir}/csv")
+    staged = stage_csv(spark, f"{scratch_dir}/csv", batch_id_pattern=r"batch_id=([^/]+)/")
+    from pyspark.sql import Window
+
+    expected = stage_import_rows(flat).withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no")) + 1
+    )
+    good = {tuple(r) for r in staged.rows.collect()}
+    bad = {(r["batch_id"], r["line_no"]) for r in staged.bad_records.collect()}
+    for r in expected.collect():
+        assert (tuple(r) in good) != ((r["batch_id"], r["line_no"]) in bad)
+    assert len(good) + len(bad) == expected.count()
+
+
+def test_allocation_warnings_in_rule_order(spark):
+    from plancraft.operators.allocation import allocation_warnings
+
+    # Made-up statuses of one budget.
+    statuses = spark.createDataFrame(
+        [(1, 12, "BLOCKED"), (1, 3, "CYCLE"), (1, 7, "RUN"), (1, 5, "EMPTY")], "budget_header_id bigint, allocation_rule_id bigint, status string"
+    )
+    (row,) = allocation_warnings(statuses).collect()
+    assert row["warnings"] == (
+        "Rule 3: depends on itself; Rule 5: matched no source lines; Rule 12: blocked by a prerequisite that did not run"
+    )
