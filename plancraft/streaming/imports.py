@@ -3,21 +3,25 @@
 Rows arrive through a file stream. Each micro-batch is staged under
 ``staging/epoch=<id>``, overwritten on replay, so staging is exactly-once
 given the stream checkpoint. After the stream has consumed everything that
-has arrived, the batches listed in ``import_batch`` that now have rows are
-applied in (received time, batch id) order, each exactly once: a batch's
-results go to folders named by its batch id, and ``progress`` records the
-applied ids, written last. A restart therefore neither loses nor repeats a
-batch, and a batch delivered twice is applied once.
-
-Verdicts are always computed from every staged row of the applied batches
-against the lines present before the first batch, which is what a single load
-of all batches computes, so the streamed result equals the batch result.
+has arrived, the results are brought up to date: batches that received rows
+since the last applied epoch, and every batch after the earliest of them in
+(received time, batch id) order, are computed again from all staged rows and
+their results replace the earlier ones folder by folder (one folder per batch
+id). ``progress`` records the last applied epoch and is written last.
+
+So rows of a batch that arrive late are never lost, a replayed or restarted
+run rewrites the same folders with the same content, and a batch delivered
+twice counts once (rows are unique per batch id and line number). Verdicts
+always come from every staged row against the lines present before the first
+batch, which is what a single load of all batches computes, so the streamed
+result equals the batch result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from plancraft.operators import imports as I
@@ -53,45 +57,57 @@ def stage_stream(spark: SparkSession, source_path: str, out_dir: str, max_files_
 
 
 def apply_arrived_batches(tables: PlanningTables, out_dir: str, run: Run) -> list[str]:
-    """Apply, in order and once each, the listed batches whose rows have been staged; returns their ids."""
+    """Bring the results up to date with the staged rows; returns the ids of the batches written."""
     spark = tables.spark
-    staged = _read_or_empty(spark, out_path(out_dir, "staging"), SCHEMAS["budget_import"])
-    progress = _read_or_empty(spark, out_path(out_dir, "progress"), "batch_id string")
-    arrived = staged.select("batch_id").distinct()
-    ordered = I.batch_order(tables.import_batch.join(arrived, "batch_id", "left_semi"))
-    todo = ordered.join(progress, "batch_id", "left_anti").orderBy("batch_order").select("batch_id").collect()
-    new_ids = [r["batch_id"] for r in todo]
-    if not new_ids:
+    staged_schema = StructType([*SCHEMAS["budget_import"].fields, StructField("epoch", LongType())])
+    staged = _read_or_empty(spark, out_path(out_dir, "staging"), staged_schema)
+    progress = _read_or_empty(spark, out_path(out_dir, "progress"), "epoch bigint")
+    last = progress.agg(F.max("epoch")).first()[0]
+    last = -1 if last is None else int(last)
+    newest = staged.agg(F.max("epoch")).first()[0]
+    if newest is None or int(newest) <= last:
         return []
-    batches = tables.import_batch.join(arrived, "batch_id", "left_semi")
-    verdicts = I.import_verdicts(
-        staged, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item
-    ).filter(F.col("batch_id").isin(*new_ids))
-    verdicts.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(
-        out_path(out_dir, "verdicts")
-    )
-    written = spark.read.parquet(out_path(out_dir, "verdicts")).filter(F.col("batch_id").isin(*new_ids))
-    lines = written.filter(F.col("action").isin("INSERTED", "UPDATED")).select(
-        F.col("target_budget_header_id").alias("budget_header_id"),
-        *I.CELL,
-        "original_amount",
-        F.coalesce("adjusted_amount", F.lit(0)).cast("decimal(19,4)").alias("adjusted_amount"),
-        "spread_method_code",
-        F.lit("BULK_IMPORT").alias("source_system"),
-        F.col("batch_id").alias("import_batch_id"),
-        "action",
-        "batch_order",
-        "line_no",
-        run.ts().alias("last_modified_date_time"),
-    )
-    lines.write.mode("overwrite").partitionBy("import_batch_id").option("partitionOverwriteMode", "dynamic").parquet(
-        out_path(out_dir, "line_changes")
-    )
-    I.finding_messages(written).select("batch_id", "line_no", "error_codes", "messages").write.mode("overwrite").partitionBy(
-        "batch_id"
-    ).option("partitionOverwriteMode", "dynamic").parquet(out_path(out_dir, "quarantine"))
-    spark.createDataFrame([(b,) for b in new_ids], "batch_id string").write.mode("append").parquet(out_path(out_dir, "progress"))
-    return new_ids
+    arrived = staged.select("batch_id").distinct()
+    ordered = I.batch_order(tables.import_batch.join(arrived, "batch_id", "left_semi")).select("batch_id", "batch_order")
+    dirty = staged.filter(F.col("epoch") > last).select("batch_id").distinct()
+    first_dirty = ordered.join(dirty, "batch_id", "left_semi").agg(F.min("batch_order")).first()[0]
+    if first_dirty is None:
+        affected_ids = []
+    else:
+        affected_ids = [r[0] for r in ordered.filter(F.col("batch_order") >= first_dirty).select("batch_id").collect()]
+    if affected_ids:
+        rows = staged.drop("epoch")
+        batches = tables.import_batch.join(arrived, "batch_id", "left_semi")
+        affected = spark.createDataFrame([(b,) for b in affected_ids], "batch_id string")
+        verdicts = I.import_verdicts(
+            rows, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item
+        ).join(F.broadcast(affected), "batch_id", "left_semi")
+        _overwrite_batches(verdicts, out_path(out_dir, "verdicts"))
+        written = spark.read.parquet(out_path(out_dir, "verdicts")).join(F.broadcast(affected), "batch_id", "left_semi")
+        changes = written.filter(F.col("action").isin("INSERTED", "UPDATED")).select(
+            F.col("batch_id"),
+            F.col("target_budget_header_id").alias("budget_header_id"),
+            *I.CELL,
+            "original_amount",
+            F.coalesce("adjusted_amount", F.lit(0)).cast("decimal(19,4)").alias("adjusted_amount"),
+            "spread_method_code",
+            F.lit("BULK_IMPORT").alias("source_system"),
+            "action",
+            "batch_order",
+            "line_no",
+            run.ts().alias("last_modified_date_time"),
+        )
+        _overwrite_batches(changes, out_path(out_dir, "line_changes"))
+        _overwrite_batches(
+            I.finding_messages(written).select("batch_id", "line_no", "error_codes", "messages"), out_path(out_dir, "quarantine")
+        )
+    spark.createDataFrame([(int(newest),)], "epoch bigint").write.mode("append").parquet(out_path(out_dir, "progress"))
+    return affected_ids
+
+
+def _overwrite_batches(df: DataFrame, path: str) -> None:
+    """Replace the folders of the batches present in ``df``, leaving other batches as they are."""
+    df.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def import_stream(tables: PlanningTables, source_path: str, out_dir: str, run: Run) -> DataFrame:

@@ -30,6 +30,29 @@ def test_import_restart_applies_nothing_twice(spark, small_dir, scratch_dir):
     assert import_stream.apply_arrived_batches(tables, scratch_dir, run) == []
 
 
+def test_late_rows_of_a_batch_are_not_lost(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from plancraft.sources.tables import read_table
+
+    tables = load_tables(spark, small_dir)
+    raw = read_table(spark, small_dir, "budget_import")
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "out")
+    run = Run("late-rows")
+    # First delivery: every batch's first half of lines; second delivery: the rest.
+    cut = raw.groupBy("batch_id").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY line_no)").alias("_cut"))
+    parts = raw.join(cut, "batch_id")
+    parts.filter("line_no <= _cut").drop("_cut").coalesce(1).write.parquet(os.path.join(landing, "d1"))
+    first = rows_of_spark(import_stream.import_stream(tables, landing + "/*", out, run))
+    parts.filter("line_no > _cut").drop("_cut").coalesce(1).write.parquet(os.path.join(landing, "d2"))
+    final = rows_of_spark(import_stream.import_stream(tables, landing + "/*", out, run))
+    again = rows_of_spark(import_stream.import_stream(tables, landing + "/*", out, run))
+    batch = rows_of_spark(jobs.import_budget_batches(spark, small_dir))
+    assert sum(first.values()) < sum(final.values())
+    assert final == batch == again
+
+
 def _line(line_id, budget, account, cc, period, original, adjusted, minute):
     return {
         "budget_line_item_id": line_id, "budget_header_id": budget, "gl_account_id": account, "cost_center_id": cc,
