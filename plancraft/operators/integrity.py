@@ -158,8 +158,15 @@ def check_unique_keys(tables) -> DataFrame:
     return _union(parts)
 
 
-def _parent_keys(tables, parent: str, key: str) -> DataFrame:
-    keys = tables.table(parent).select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+def _parent_keys(tables, parent: str, key: str, distinct: bool = True) -> DataFrame:
+    """Non-null key values of a parent table; fixed-size parents are broadcast.
+
+    Semi and anti joins do not care about repeated keys, so they skip the
+    de-duplication, which on a fact-sized parent would be a full aggregation.
+    """
+    keys = tables.table(parent).select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull())
+    if distinct:
+        keys = keys.distinct()
     return F.broadcast(keys) if parent in FIXED_TABLES else keys
 
 
@@ -172,7 +179,7 @@ def check_foreign_keys(tables) -> DataFrame:
             F.col("missing_value").isNotNull()
         )
         parts.append(
-            refs.join(_parent_keys(tables, parent, key), F.col("missing_value") == F.col("_pk"), "left_anti").select(
+            refs.join(_parent_keys(tables, parent, key, distinct=False), F.col("missing_value") == F.col("_pk"), "left_anti").select(
                 F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "row_id", "missing_value"
             )
         )

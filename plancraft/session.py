@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution sizes shuffle partitions from measured data, splits skewed join
+    # partitions (one budget or cost center may hold a large share of the lines) and turns
+    # joins into broadcasts only after measuring the small side.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Scan splits of 256 MB keep a fact scan at a few hundred thousand tasks at 100 TB.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
