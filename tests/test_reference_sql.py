@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 NAMES = reference.available()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
