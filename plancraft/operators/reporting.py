@@ -9,7 +9,7 @@ join into a broadcast only once it has measured the side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.codes import entity_code
@@ -226,14 +226,16 @@ def cost_center_share_of_budget(lines: DataFrame, accounts: DataFrame) -> DataFr
         .groupBy("budget_header_id", "account_type", "cost_center_id")
         .agg(F.sum("a").cast("decimal(19,4)").alias("amount"), F.sum("n").cast("bigint").alias("line_count"))
     )
-    totals = sums.groupBy("budget_header_id", "account_type").agg(F.sum("amount").alias("_total"))
-    return sums.join(totals, ["budget_header_id", "account_type"]).select(
+    # The total runs over the aggregate (one row per cost center of a budget and type), so the
+    # fact is scanned once and no window ever holds line rows.
+    total = F.sum("amount").over(Window.partitionBy("budget_header_id", "account_type"))
+    return sums.select(
         "budget_header_id",
         "account_type",
         "cost_center_id",
         "amount",
         "line_count",
-        F.when(F.col("_total") != 0, F.col("amount").cast("double") / F.col("_total").cast("double")).alias("share"),
+        F.when(total != 0, F.col("amount").cast("double") / total.cast("double")).alias("share"),
     )
 
 
