@@ -158,29 +158,40 @@ def check_unique_keys(tables) -> DataFrame:
     return _union(parts)
 
 
-def _parent_keys(tables, parent: str, key: str, distinct: bool = True) -> DataFrame:
-    """Non-null key values of a parent table; fixed-size parents are broadcast.
-
-    Semi and anti joins do not care about repeated keys, so they skip the
-    de-duplication, which on a fact-sized parent would be a full aggregation.
-    """
-    keys = tables.table(parent).select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull())
-    if distinct:
-        keys = keys.distinct()
+def _parent_keys(tables, parent: str, key: str) -> DataFrame:
+    """Distinct non-null key values of a parent table; fixed-size parents are broadcast."""
+    keys = tables.table(parent).select(F.col(key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     return F.broadcast(keys) if parent in FIXED_TABLES else keys
 
 
 def check_foreign_keys(tables) -> DataFrame:
-    """One row per (child row, broken reference); NULL references are fine."""
+    """One row per (child row, broken reference); NULL references are fine.
+
+    Each child table is scanned once: its reference columns meet every parent's
+    key set through a chain of left joins (fixed-size parents broadcast), and
+    the broken references of a row are exploded from one array.
+    """
     parts = []
-    for child, col, parent, key in FOREIGN_KEYS:
+    children = list(dict.fromkeys(fk[0] for fk in FOREIGN_KEYS))
+    for child in children:
+        fks = [fk for fk in FOREIGN_KEYS if fk[0] == child]
         df = tables.table(child)
-        refs = df.select(_row_id(df).alias("row_id"), F.col(col).cast("bigint").alias("missing_value")).filter(
-            F.col("missing_value").isNotNull()
+        base = df.select(
+            _row_id(df).alias("row_id"), *[F.col(col).cast("bigint").alias(f"_v{j}") for j, (_, col, _, _) in enumerate(fks)]
         )
+        broken = []
+        for j, (_, col, parent, key) in enumerate(fks):
+            pk = _parent_keys(tables, parent, key).select(F.col("_pk").alias(f"_k{j}"))
+            base = base.join(pk, base[f"_v{j}"] == pk[f"_k{j}"], "left")
+            broken.append(
+                F.when(
+                    F.col(f"_v{j}").isNotNull() & F.col(f"_k{j}").isNull(),
+                    F.struct(F.lit(col).alias("column_name"), F.col(f"_v{j}").alias("missing_value")),
+                )
+            )
         parts.append(
-            refs.join(_parent_keys(tables, parent, key, distinct=False), F.col("missing_value") == F.col("_pk"), "left_anti").select(
-                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "row_id", "missing_value"
+            base.select(F.lit(child).alias("table_name"), "row_id", F.explode(F.array_compact(F.array(*broken))).alias("b")).select(
+                "table_name", F.col("b.column_name").alias("column_name"), "row_id", F.col("b.missing_value").alias("missing_value")
             )
         )
     return _union(parts).distinct()
