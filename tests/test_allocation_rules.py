@@ -109,3 +109,36 @@ def test_allocation_factors_match_python(spark):
             return ratio(num, sum(present, Decimal(0)) if present else None)
 
         assert (head, rev, exp, eq) == (want_head, typed("R"), typed("X"), ratio(1, len(active) if active else None))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_rule_statuses_follow_prerequisites(spark, scale):
+    import datetime as dt
+
+    from plancraft.operators import allocation as A
+
+    folder = data_dir(scale)
+    t = load_tables(spark, folder)
+    as_of = dt.date(2026, 12, 31)
+    rules = {r["allocation_rule_id"]: r for r in t.allocation_rule.collect()}
+    active = {
+        rid for rid, r in rules.items()
+        if r["is_active"] and r["effective_from_date"] <= as_of and (r["effective_to_date"] is None or r["effective_to_date"] >= as_of)
+    }
+    cyclic = {r[0] for r in jobs.rule_dependencies(spark, folder).collect() if r[0] == r[1]}
+    cand = A.allocation_candidates(t.budget_header, t.budget_line_item, t.allocation_rule, t.cost_center, t.gl_account)
+    produced = {(r[0], r[1]) for r in cand.select("budget_header_id", "allocation_rule_id").distinct().collect()}
+    budgets = [r[0] for r in t.budget_header.filter("status_code = 'APPROVED'").select("budget_header_id").collect()]
+
+    def status(b, rid, seen=()):
+        if rid in cyclic:
+            return "CYCLE"
+        pre = rules[rid]["depends_on_rule_id"]
+        if pre is not None:
+            if pre not in active or pre in seen or status(b, pre, seen + (rid,)) != "RUN":
+                return "BLOCKED"
+        return "RUN" if (b, rid) in produced else "EMPTY"
+
+    expected = {(b, rid): status(b, rid) for b in budgets for rid in active}
+    got = {(r[0], r[1]): r[2] for r in jobs.eligible_rules(spark, folder).collect()}
+    assert got == expected
