@@ -67,3 +67,22 @@ def test_consolidation_matches_python(spark):
     assert set(got) == set(expected)
     bad = {k: (got[k], expected[k]) for k in expected if got[k] != expected[k]}
     assert not bad, list(bad.items())[:3]
+
+
+def test_consolidated_headers(spark):
+    folder = data_dir("sf0.1")
+    t = load_tables(spark, folder)
+    headers = t.budget_header.collect()
+    versions = defaultdict(int)
+    for h in headers:
+        versions[(h["budget_code"], h["fiscal_year"])] = max(versions[(h["budget_code"], h["fiscal_year"])], h["version_number"])
+    expected = {}
+    for h in headers:
+        if h["status_code"] in ("APPROVED", "LOCKED"):
+            code = h["budget_code"] + "_CONSOL_20270108"
+            expected[h["budget_header_id"]] = (
+                code, h["budget_name"] + " - Consolidated", "CONSOLIDATED", h["scenario_type"], "DRAFT", h["fiscal_year"],
+                h["start_period_id"], h["end_period_id"], versions.get((code, h["fiscal_year"]), 0) + 1,
+            )
+    got = {r[0]: tuple(r[1:10]) for r in jobs.consolidated_headers(spark, folder).collect()}
+    assert got == expected
