@@ -10,7 +10,9 @@ the stream checkpoint every version is counted exactly once, across restarts.
 The summary is the sum of all deltas per group, keeping groups whose line
 count is above zero. Reading it aggregates the delta log with partial
 aggregation, so a group's deltas never need to meet in one task before the
-shuffle.
+shuffle. ``compact`` folds the log into a snapshot named by the last epoch it
+covers; readers take the newest snapshot plus the deltas after it, so nothing
+has to be deleted and a repeated compaction rewrites the same snapshot.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from plancraft.plans.run import out_path
 from plancraft.schemas import SCHEMAS
@@ -99,6 +102,56 @@ def run_summary_stream(spark: SparkSession, source_path: str, out_dir: str, max_
     query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame | None]:
+    snaps = _read_parquet_or_none(spark, out_path(out_dir, "snapshots"), DELTA_SCHEMA + ", epoch bigint")
+    if snaps is None:
+        return -1, None
+    last = snaps.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return -1, None
+    return int(last), snaps.filter(F.col("epoch") == last).drop("epoch")
+
+
+def _read_parquet_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _current_deltas(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame]:
+    """The newest snapshot and every delta after it, as one delta table; and the last epoch covered."""
+    snap_epoch, snap = _latest_snapshot(spark, out_dir)
+    deltas = spark.read.schema(DELTA_SCHEMA + ", epoch bigint").parquet(out_path(out_dir, "deltas"))
+    newer = deltas.filter(F.col("epoch") > snap_epoch)
+    last = newer.agg(F.max("epoch")).first()[0]
+    rows = newer.drop("epoch") if snap is None else snap.unionByName(newer.drop("epoch"))
+    return (snap_epoch if last is None else int(last)), rows
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(
+        F.sum("original_amount").cast("decimal(19,4)").alias("original_amount"),
+        F.sum("adjusted_amount").cast("decimal(19,4)").alias("adjusted_amount"),
+        F.sum("line_delta").cast("bigint").alias("line_delta"),
+    )
+
+
+def compact(spark: SparkSession, out_dir: str) -> int:
+    """Write the folded log as ``snapshots/epoch=<last epoch>``; returns that epoch.
+
+    With no delta after the newest snapshot there is nothing to fold and the
+    snapshot is left as it is.
+    """
+    snap_epoch, _ = _latest_snapshot(spark, out_dir)
+    last, rows = _current_deltas(spark, out_dir)
+    if last == snap_epoch:
+        return last
+    folded = _fold(rows).filter(F.col("line_delta") != 0)
+    folded.write.mode("overwrite").parquet(f"{out_path(out_dir, 'snapshots')}/epoch={last}")
+    return last
+
+
 def summary(spark: SparkSession, out_dir: str, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
     """The current summary: deltas summed per group, groups with no remaining line left out.
 
@@ -106,12 +159,8 @@ def summary(spark: SparkSession, out_dir: str, dimensions: dict[str, DataFrame]
     groups whose budget, account, cost center or period has no row are left
     out, as in the batch summary.
     """
-    deltas = spark.read.schema(DELTA_SCHEMA + ", epoch bigint").parquet(out_path(out_dir, "deltas"))
-    agg = deltas.groupBy(*GROUP).agg(
-        F.sum("original_amount").cast("decimal(19,4)").alias("original_amount"),
-        F.sum("adjusted_amount").cast("decimal(19,4)").alias("adjusted_amount"),
-        F.sum("line_delta").cast("bigint").alias("line_count"),
-    )
+    _, rows = _current_deltas(spark, out_dir)
+    agg = _fold(rows).withColumnRenamed("line_delta", "line_count")
     agg = agg.filter(F.col("line_count") > 0)
     for name, key in (("budget_header", "budget_header_id"), ("gl_account", "gl_account_id"),
                       ("cost_center", "cost_center_id"), ("fiscal_period", "fiscal_period_id")):

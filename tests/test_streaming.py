@@ -76,9 +76,15 @@ def test_summary_stream_replaces_line_versions(spark, scratch_dir):
     # Line 2 changes amount, line 3 moves to another cell; the old cell of line 3 must disappear.
     deliver([_line(2, 10, 100, 1000, 5, "6.5000", "0.5000", 1), _line(3, 10, 102, 1000, 5, "7.0000", "0", 1)], "part2")
     summary_stream.run_summary_stream(spark, source + "/*", out)
+    before = summary_stream.summary(spark, out).collect()
+    summary_stream.compact(spark, out)
+    summary_stream.compact(spark, out)
+    assert sorted(summary_stream.summary(spark, out).collect()) == sorted(before)
+    # After compaction the line moves once more; the snapshot plus the new delta give the result.
+    deliver([_line(3, 10, 101, 1000, 5, "7.0000", "0", 2)], "part3")
     summary_stream.run_summary_stream(spark, source + "/*", out)
     got = {tuple(r[:4]): (r["final_amount"], r["line_count"]) for r in summary_stream.summary(spark, out).collect()}
     assert got == {
         (10, 100, 1000, 5): (Decimal("18.0000"), 2),
-        (10, 102, 1000, 5): (Decimal("7.0000"), 1),
+        (10, 101, 1000, 5): (Decimal("7.0000"), 1),
     }
