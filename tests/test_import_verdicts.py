@@ -54,7 +54,7 @@ def simulate(t):
     by_batch = {}
     for (b, ln), r in rows.items():
         by_batch.setdefault(b, []).append(r)
-    out = {}
+    out, findings = {}, []
     batches = sorted(t.import_batch.collect(), key=lambda b: (b["received_date_time"], b["batch_id"]))
     for batch in batches:
         strict = batch["validation_mode"] == "STRICT"
@@ -105,15 +105,27 @@ def simulate(t):
             if action == "INSERTED":
                 inserted.append(cell)
             out[(batch["batch_id"], r["line_no"])] = (valid, action, "; ".join(c for c, _ in f) or None)
+            findings.extend((batch["batch_id"], c, sev) for c, sev in f)
         cells.update(inserted)
-    return out
+    return out, findings
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_verdicts_match_sequential_application(spark, scale):
     folder = data_dir(scale)
-    expected = simulate(load_tables(spark, folder))
+    expected, _ = simulate(load_tables(spark, folder))
     got = {(r["batch_id"], r["line_no"]): (r["is_valid"], r["action"], r["error_codes"]) for r in jobs.import_budget_batches(spark, folder).collect()}
     assert set(got) == set(expected)
     wrong = {k: (got[k], expected[k]) for k in expected if got[k] != expected[k]}
     assert not wrong, list(wrong.items())[:5]
+
+
+def test_error_summary_counts_findings(spark):
+    folder = data_dir("odd")
+    _, findings = simulate(load_tables(spark, folder))
+    expected = {}
+    for batch, code, sev in findings:
+        n, worst = expected.get((batch, code), (0, "WARNING"))
+        expected[(batch, code)] = (n + 1, "ERROR" if sev == "ERROR" else worst)
+    got = {(r["batch_id"], r["error_code"]): (r["finding_count"], r["max_severity"]) for r in jobs.import_error_summary(spark, folder).collect()}
+    assert got == expected
