@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plancraft.functions.codes import effective_on
 from plancraft.functions.money import final_amount
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.session import cut_lineage
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -57,10 +58,14 @@ def _walk_up(cost_center: DataFrame, steps: int, ok_col) -> DataFrame:
         F.col("parent_cost_center_id").alias("tip"),
         F.when(F.col("parent_cost_center_id").isNull(), F.lit("ROOT")).alias("end"),
     )
-    lookup = nodes.select(
-        F.col("cost_center_id").alias("_pid"),
-        F.col("parent_cost_center_id").alias("_pparent"),
-        F.col("node").alias("_pnode"),
+    # The same parent lookup meets the walk once per level: broadcast it once (behind a size
+    # check) so every level reuses one broadcast instead of planning a join of its own.
+    lookup = broadcast_if_small(
+        nodes.select(
+            F.col("cost_center_id").alias("_pid"),
+            F.col("parent_cost_center_id").alias("_pparent"),
+            F.col("node").alias("_pnode"),
+        )
     )
     for _ in range(steps):
         j = state.join(lookup, state["tip"] == lookup["_pid"], "left")
