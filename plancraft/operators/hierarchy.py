@@ -33,14 +33,21 @@ def _qualifies(as_of, include_inactive: bool):
     return F.coalesce(cond, F.lit(False))
 
 
+def _chain_ids(chain):
+    return F.transform(chain, lambda x: x["id"])
+
+
 def _walk_up(cost_center: DataFrame, steps: int, ok_col) -> DataFrame:
     """Per node, the chain of itself and up to ``steps`` ancestors, nearest first.
 
-    Columns: cost_center_id, parent_cost_center_id, chain (array of id, name,
-    weight, ok), tip (next parent still to visit, NULL when the walk ended),
-    end (ROOT when a NULL parent was reached, ORPHAN for a missing parent,
-    CYCLE when a node repeated, NULL while still open).
+    Pointer jumping: every pass appends to each open chain the chain of the
+    node where it stops, so chains double in length and ``log2(steps + 1)``
+    self-joins cover the depth limit. Columns: cost_center_id,
+    parent_cost_center_id, chain (array of id, name, weight, ok), end (ROOT
+    when a NULL parent was reached, ORPHAN for a missing parent, CYCLE when a
+    node repeats, DEEP when the chain is longer than ``steps + 1``).
     """
+    cap = steps + 1
     nodes = cost_center.select(
         "cost_center_id",
         "parent_cost_center_id",
@@ -51,40 +58,39 @@ def _walk_up(cost_center: DataFrame, steps: int, ok_col) -> DataFrame:
             ok_col.alias("ok"),
         ).alias("node"),
     )
-    state = nodes.select(
+    ids = broadcast_if_small(cost_center.select(F.col("cost_center_id").alias("_known")))
+    state = nodes.join(ids, F.col("parent_cost_center_id") == F.col("_known"), "left").select(
         "cost_center_id",
         "parent_cost_center_id",
         F.array("node").alias("chain"),
-        F.col("parent_cost_center_id").alias("tip"),
-        F.when(F.col("parent_cost_center_id").isNull(), F.lit("ROOT")).alias("end"),
+        F.when(F.col("_known").isNotNull(), F.col("parent_cost_center_id")).alias("tip"),
+        F.when(F.col("parent_cost_center_id").isNull(), F.lit("ROOT"))
+        .when(F.col("_known").isNull(), F.lit("ORPHAN"))
+        .alias("end"),
     )
-    # The same parent lookup meets the walk once per level: broadcast it once (behind a size
-    # check) so every level reuses one broadcast instead of planning a join of its own.
-    lookup = broadcast_if_small(
-        nodes.select(
-            F.col("cost_center_id").alias("_pid"),
-            F.col("parent_cost_center_id").alias("_pparent"),
-            F.col("node").alias("_pnode"),
+    for _ in range(max(1, math.ceil(math.log2(cap)))):
+        other = state.select(
+            F.col("cost_center_id").alias("_t"),
+            F.col("chain").alias("_tchain"),
+            F.col("tip").alias("_ttip"),
+            F.col("end").alias("_tend"),
         )
-    )
-    for _ in range(steps):
-        j = state.join(lookup, state["tip"] == lookup["_pid"], "left")
-        seen = F.exists("chain", lambda x: x["id"] == F.col("tip"))
-        open_ = F.col("end").isNull()
-        missing = open_ & F.col("_pid").isNull()
-        cycle = open_ & ~missing & seen
-        step = open_ & ~missing & ~seen
+        j = state.join(other, state["tip"] == other["_t"], "left")
+        open_ = F.col("end").isNull() & F.col("_t").isNotNull()
+        repeat = F.arrays_overlap(_chain_ids(F.col("chain")), _chain_ids(F.col("_tchain")))
+        joined = F.concat("chain", "_tchain")
+        too_long = F.size(joined) > cap
         state = j.select(
             "cost_center_id",
             "parent_cost_center_id",
-            F.when(step, F.concat("chain", F.array("_pnode"))).otherwise(F.col("chain")).alias("chain"),
-            F.when(step, F.col("_pparent")).alias("tip_next"),
-            F.when(missing, F.lit("ORPHAN"))
-            .when(cycle, F.lit("CYCLE"))
-            .when(step & F.col("_pparent").isNull(), F.lit("ROOT"))
-            .otherwise(F.col("end"))
+            F.when(open_ & ~repeat, F.slice(joined, 1, cap + 1)).otherwise(F.col("chain")).alias("chain"),
+            F.when(open_ & ~repeat & ~too_long, F.col("_ttip")).alias("tip"),
+            F.when(~open_, F.col("end"))
+            .when(repeat, F.lit("CYCLE"))
+            .when(too_long, F.lit("DEEP"))
+            .otherwise(F.col("_tend"))
             .alias("end"),
-        ).withColumnRenamed("tip_next", "tip")
+        )
     return state
 
 
@@ -171,24 +177,24 @@ def hierarchy_paths(cost_center: DataFrame, delimiter: str = " > ", max_names: i
     """Name path of every cost center from the farthest of its (at most 20) ancestors.
 
     Activity and dates are ignored; the walk stops at a NULL or missing parent,
-    and a cycle repeats names until 20 are collected.
+    and a cycle repeats names until 20 are collected. Pointer jumping doubles
+    every open name list per pass, so ``log2(max_names)`` self-joins suffice.
     """
-    nodes = cost_center.select("cost_center_id", "cost_center_name", "parent_cost_center_id")
-    lookup = nodes.select(
-        F.col("cost_center_id").alias("_pid"),
-        F.col("cost_center_name").alias("_pname"),
-        F.col("parent_cost_center_id").alias("_pparent"),
-    )
-    state = nodes.select(
-        "cost_center_id", F.array("cost_center_name").alias("names"), F.col("parent_cost_center_id").alias("tip")
+    ids = broadcast_if_small(cost_center.select(F.col("cost_center_id").alias("_known")))
+    state = cost_center.join(ids, F.col("parent_cost_center_id") == F.col("_known"), "left").select(
+        "cost_center_id",
+        F.array("cost_center_name").alias("names"),
+        F.when(F.col("_known").isNotNull(), F.col("parent_cost_center_id")).alias("tip"),
     )
-    for _ in range(max_names - 1):
-        j = state.join(lookup, state["tip"] == lookup["_pid"], "left")
-        found = F.col("_pid").isNotNull()
+    for _ in range(max(1, math.ceil(math.log2(max_names)))):
+        other = state.select(F.col("cost_center_id").alias("_t"), F.col("names").alias("_tnames"), F.col("tip").alias("_ttip"))
+        j = state.join(other, state["tip"] == other["_t"], "left")
+        found = F.col("_t").isNotNull()
+        joined = F.concat("names", "_tnames")
         state = j.select(
             "cost_center_id",
-            F.when(found, F.concat("names", F.array("_pname"))).otherwise(F.col("names")).alias("names"),
-            F.when(found, F.col("_pparent")).alias("tip"),
+            F.when(found, F.slice(joined, 1, max_names)).otherwise(F.col("names")).alias("names"),
+            F.when(found & (F.size(joined) < max_names), F.col("_ttip")).alias("tip"),
         )
     return state.select(
         "cost_center_id",
