@@ -62,3 +62,45 @@ def test_reference_elimination_edges(spark):
     lines = spark.createDataFrame(rows, schema)
     got = {r["budget_line_item_id"]: r["elimination_amount"] for r in C.eliminate_by_reference(lines, accounts).collect()}
     assert got == {1: Decimal("100.0000"), 2: Decimal("-100.0000"), 3: Decimal("100.0000"), 4: Decimal("0.0000")}
+
+
+def _walk_dependencies(deps, active):
+    expected = {}
+    for rid in active:
+        visited, cur = [rid], rid
+        for d in range(1, 11):
+            nxt = deps.get(cur)
+            if nxt is None or nxt not in deps:
+                break
+            if nxt in visited:
+                if nxt == rid:
+                    expected.setdefault((rid, rid), d)
+                break
+            expected.setdefault((rid, nxt), d)
+            visited.append(nxt)
+            cur = nxt
+    return expected
+
+
+def test_rule_dependency_shapes(spark):
+    from plancraft.operators.allocation import rule_dependencies
+
+    # Made-up rules: a chain 1 <- 2 <- ... <- 14 (14 depends on 13 ...), a cycle 20 -> 21 -> 22 -> 20 with a tail
+    # 23 -> 20, a self-loop 30, a missing prerequisite 31 -> 999, and an inactive rule 40 inside chain 41 -> 40 -> 1.
+    deps = {1: None}
+    deps.update({i: i - 1 for i in range(2, 15)})
+    deps.update({20: 21, 21: 22, 22: 20, 23: 20, 30: 30, 31: 999, 40: 1, 41: 40})
+    inactive = {40}
+    rows = []
+    for rid, dep in deps.items():
+        rows.append({f.name: None for f in SCHEMAS["allocation_rule"].fields} | {
+            "allocation_rule_id": rid, "rule_code": f"R{rid}", "depends_on_rule_id": dep, "is_active": rid not in inactive,
+            "effective_from_date": D0,
+        })
+    rules = spark.createDataFrame(rows, SCHEMAS["allocation_rule"])
+    active = [rid for rid in deps if rid not in inactive]
+    got = {(r[0], r[1]): r[2] for r in rule_dependencies(rules).collect()}
+    assert got == _walk_dependencies(deps, active)
+    assert got[(14, 4)] == 10 and (14, 3) not in got
+    assert got[(20, 20)] == 3 and got[(23, 22)] == 3 and (23, 23) not in got
+    assert got[(30, 30)] == 1 and not any(k[0] == 31 for k in got)
