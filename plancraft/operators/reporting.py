@@ -249,30 +249,43 @@ def budget_entities(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
     )
 
 
-def budget_version_lineage(headers: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def budget_version_lineage(headers: DataFrame, max_passes: int = 64) -> DataFrame:
     """Each budget's chain of base versions back to its original.
 
     The walk follows ``base_budget_header_id`` while it names an existing budget
-    not yet visited; it advances all budgets one step per pass.
+    not yet visited. It is built by pointer jumping: each pass appends the walk
+    of the budget where an open walk stops, cut before the first budget already
+    visited, so chains double per pass; the lineage is cut after each pass and
+    the loop ends when no walk is open.
     """
-    links = headers.select(F.col("budget_header_id").alias("_id"), F.col("base_budget_header_id").alias("_base"))
-    state = headers.select(
+    known = headers.select(F.col("budget_header_id").alias("_known"))
+    base = F.col("base_budget_header_id")
+    state = headers.select("budget_header_id", "base_budget_header_id").join(
+        known, base == F.col("_known"), "left"
+    ).select(
         "budget_header_id",
         F.array("budget_header_id").alias("chain"),
-        F.col("base_budget_header_id").alias("tip"),
+        F.when(F.col("_known").isNotNull() & (base != F.col("budget_header_id")), base).alias("tip"),
     )
-    for step in range(max_steps):
-        j = state.join(links, state["tip"] == links["_id"], "left")
-        advance = F.col("_id").isNotNull() & ~F.array_contains("chain", F.col("tip"))
+    for _ in range(max_passes):
+        if state.filter(F.col("tip").isNotNull()).limit(1).count() == 0:
+            break
+        other = state.select(F.col("budget_header_id").alias("_t"), F.col("chain").alias("_tchain"), F.col("tip").alias("_ttip"))
+        j = state.join(other, state["tip"] == other["_t"], "left")
+        j = j.withColumn(
+            "_hit", F.array_position(F.transform("_tchain", lambda x: F.array_contains("chain", x)), F.lit(True)).cast("int")
+        )
+        open_ = F.col("tip").isNotNull() & F.col("_t").isNotNull()
+        appended = F.when(F.col("_hit") == 0, F.concat("chain", "_tchain")).otherwise(
+            F.concat("chain", F.slice("_tchain", 1, F.col("_hit") - 1))
+        )
         state = cut_lineage(
             j.select(
                 "budget_header_id",
-                F.when(advance, F.concat("chain", F.array("tip"))).otherwise(F.col("chain")).alias("chain"),
-                F.when(advance, F.col("_base")).alias("tip"),
+                F.when(open_, appended).otherwise(F.col("chain")).alias("chain"),
+                F.when(open_ & (F.col("_hit") == 0), F.col("_ttip")).alias("tip"),
             )
         )
-        if state.filter(F.col("tip").isNotNull()).limit(1).count() == 0:
-            break
     return state.select(
         "budget_header_id",
         F.element_at("chain", -1).alias("origin_budget_id"),

@@ -104,3 +104,22 @@ def test_rule_dependency_shapes(spark):
     assert got[(14, 4)] == 10 and (14, 3) not in got
     assert got[(20, 20)] == 3 and got[(23, 22)] == 3 and (23, 23) not in got
     assert got[(30, 30)] == 1 and not any(k[0] == 31 for k in got)
+
+
+def test_version_lineage_long_chains_and_loops(spark):
+    from plancraft.operators.reporting import budget_version_lineage
+
+    # Made-up versions: a chain of 40 (k based on k - 1), a loop 100 -> 101 -> 102 -> 100 with 103 based on 101,
+    # a budget based on itself (200) and one based on a missing budget (300).
+    bases = {1: None} | {k: k - 1 for k in range(2, 41)} | {100: 101, 101: 102, 102: 100, 103: 101, 200: 200, 300: 999}
+    headers = spark.createDataFrame(list(bases.items()), "budget_header_id bigint, base_budget_header_id bigint")
+    expected = {}
+    for b in bases:
+        chain, cur = [b], bases[b]
+        while cur is not None and cur in bases and cur not in chain:
+            chain.append(cur)
+            cur = bases[cur]
+        expected[b] = (chain[-1], len(chain) - 1, ">".join(map(str, chain)))
+    got = {r[0]: (r[1], r[2], r[3]) for r in budget_version_lineage(headers).collect()}
+    assert got == expected
+    assert got[40][:2] == (1, 39) and got[103] == (100, 3, "103>101>102>100")
