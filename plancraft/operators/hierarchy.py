@@ -1,11 +1,12 @@
 """Cost-center hierarchy: tree walks, name paths, subtotals and time-versioned views.
 
-The cost-center table is a forest stored as an adjacency list. Walks join the
-nodes to their parents once per level, so the number of Spark joins is bounded
-by the depth limit, never by the number of nodes. Unbounded walks (defect
-classification) use pointer jumping: each pass doubles the distance every node
-has walked, so ``log2(nodes)`` passes settle any chain, with the lineage cut
-after each pass.
+The cost-center table is a forest stored as an adjacency list. Every walk up
+the tree uses pointer jumping: each pass joins the table of walks to itself and
+appends to each open walk the walk of the node where it stops, so walks double
+per pass. Depth-limited walks (the tree, name paths) need ``log2`` of the limit
+in joins; unbounded ones (defect classification) at most ``log2(nodes)`` passes,
+with the lineage cut after each pass. The number of joins never depends on the
+number of nodes.
 """
 
 from __future__ import annotations
