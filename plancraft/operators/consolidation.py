@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plancraft.functions.documents import budget_options
 from plancraft.functions.money import final_amount, money_sum, round_half_away
 from plancraft.operators.hierarchy import DEFAULT_AS_OF, explode_hierarchy
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.operators.positions import number_rows
 from plancraft.session import cut_lineage
 
@@ -156,7 +157,9 @@ def consolidate_cells(
     sources = source_budgets(headers).select(
         "budget_header_id", budget_options().alias("opts")
     )
-    tree = explode_hierarchy(cost_centers, as_of).select("cost_center_id")
+    # The tree's node ids are a small dimension result used twice below: materialize them once
+    # and ship them to the tasks when their count is within the broadcast bound.
+    tree = broadcast_if_small(cut_lineage(explode_hierarchy(cost_centers, as_of).select("cost_center_id")))
     source_lines = lines.join(sources.select("budget_header_id"), "budget_header_id", "left_semi")
     counted = source_lines.join(tree, "cost_center_id", "left_semi")
     # A line's opposite may sit anywhere in the budget; only lines of counted cells are eliminated.
