@@ -139,6 +139,8 @@ def explode_hierarchy(
         F.array_join(F.transform(path, lambda x: _pad_id(x["id"])), "/").alias("sort_path"),
         F.aggregate("chain", F.lit(1.0).cast("double"), lambda acc, x: acc * x["weight"]).alias("cumulative_weight"),
     )
+    # The reached nodes feed both the rows and the child counts: materialize the walk once.
+    reached = cut_lineage(reached)
     qualifying_parents = (
         cost_center.filter(ok & F.col("parent_cost_center_id").isNotNull())
         .select(F.col("parent_cost_center_id").alias("_qp"))
