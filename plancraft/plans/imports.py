@@ -42,8 +42,11 @@ def import_budgets(
     """
     raw = tables.budget_import if raw is None else raw
     batches = tables.import_batch if batches is None else batches
+    # Written in apply order (batch order, then file line), a stable row order for every reader.
     verdicts = save(
-        I.import_verdicts(raw, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item),
+        I.import_verdicts(raw, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item).orderBy(
+            "batch_order", "line_no"
+        ),
         out_dir,
         "verdicts",
     )

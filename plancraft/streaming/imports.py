@@ -101,6 +101,11 @@ def apply_arrived_batches(tables: PlanningTables, out_dir: str, run: Run) -> lis
         _overwrite_batches(
             I.finding_messages(written).select("batch_id", "line_no", "error_codes", "messages"), out_path(out_dir, "quarantine")
         )
+        # Batch reports over every applied row; they are small and rewritten whole.
+        applied = spark.read.parquet(out_path(out_dir, "verdicts"))
+        I.import_batch_summary(applied, batches).write.mode("overwrite").parquet(out_path(out_dir, "report_summary"))
+        I.import_error_summary(applied).write.mode("overwrite").parquet(out_path(out_dir, "report_errors"))
+        I.rejected_import_sample(applied).write.mode("overwrite").parquet(out_path(out_dir, "report_rejected_sample"))
     spark.createDataFrame([(int(newest),)], "epoch bigint").write.mode("append").parquet(out_path(out_dir, "progress"))
     return affected_ids
 

@@ -51,6 +51,9 @@ def test_late_rows_of_a_batch_are_not_lost(spark, small_dir, scratch_dir):
     batch = rows_of_spark(jobs.import_budget_batches(spark, small_dir))
     assert sum(first.values()) < sum(final.values())
     assert final == batch == again
+    summary = {r["batch_id"]: tuple(r[1:]) for r in spark.read.parquet(os.path.join(out, "report_summary")).collect()}
+    expected = {r["batch_id"]: tuple(r[1:]) for r in jobs.import_batch_summary(spark, small_dir).collect()}
+    assert summary == expected
 
 
 def _line(line_id, budget, account, cc, period, original, adjusted, minute):
