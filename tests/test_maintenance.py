@@ -72,3 +72,40 @@ def test_allocation_warnings_in_rule_order(spark):
     assert row["warnings"] == (
         "Rule 3: depends on itself; Rule 5: matched no source lines; Rule 12: blocked by a prerequisite that did not run"
     )
+
+
+def test_stage_frame_and_table(spark):
+    from decimal import Decimal
+
+    from plancraft.operators.imports import stage_import_rows
+    from plancraft.sources.staging import stage_frame, stage_table
+    from plancraft.sources.tables import read_table
+
+    # Made-up keyed rows without line numbers: numbered by their ids.
+    keyed = spark.createDataFrame(
+        [(3, 1001, 50, Decimal("10.5")), (1, 1002, 49, Decimal("-2")), (2, None, 49, None)],
+        "gl_account_id bigint, cost_center_id bigint, fiscal_period_id bigint, original_amount decimal(19,4)",
+    )
+    staged = {r["gl_account_id"]: r for r in stage_frame(keyed, batch_id="TVP").collect()}
+    assert [staged[k]["line_no"] for k in (1, 2, 3)] == [2, 3, 4]
+    assert staged[3]["original_amount"] == Decimal("10.5000") and staged[2]["cost_center_id"] is None
+    assert {r["batch_id"] for r in staged.values()} == {"TVP"}
+
+    read_table(spark, data_dir("odd"), "budget_import").createOrReplaceTempView("delivered_rows")
+    got = sorted(map(tuple, stage_table(spark, "delivered_rows").collect()))
+    want = sorted(map(tuple, stage_import_rows(spark.table("delivered_rows")).collect()))
+    assert got == want
+
+
+def test_forecast_methods_share_the_money_type(spark):
+    from plancraft.operators import forecast as FC
+    from plancraft.sources.tables import load_tables
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    history = FC.forecast_history(t.budget_header, t.budget_line_item, t.fiscal_period)
+    counts = set()
+    for method in FC.METHODS:
+        df = FC.project(history, t.fiscal_period, method)
+        assert [f.dataType.simpleString() for f in df.schema.fields[-3:]] == ["decimal(19,4)"] * 3
+        counts.add(df.count())
+    assert len(counts) == 1
