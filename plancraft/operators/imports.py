@@ -169,10 +169,17 @@ def import_verdicts(
     strict = F.col("validation_mode") == "STRICT"
     key_sev = F.when(strict, F.lit("ERROR")).otherwise(F.lit("WARNING"))
     resolved = F.col("gl_account_id").isNotNull() & F.col("cost_center_id").isNotNull() & F.col("fiscal_period_id").isNotNull()
-    first_w = Window.partitionBy("batch_id", *CELL).orderBy("line_no")
-    rows = rows.withColumn("_resolved", resolved).withColumn(
-        "_dup", F.col("_resolved") & (F.row_number().over(first_w) > 1)
+    rows = rows.withColumn("_resolved", resolved)
+    # Cell logic runs on resolved rows only: unresolved rows all have NULL cells and, keyed
+    # together, would put every unresolved row of a batch into one task. The first line of a
+    # cell is a grouped minimum (combined map-side), not a window over the cell.
+    first_line = (
+        rows.filter(F.col("_resolved")).groupBy("batch_id", *CELL).agg(F.min("line_no").alias("_first_line"))
     )
+    keyed = rows.filter(F.col("_resolved")).join(first_line, ["batch_id", *CELL]).withColumn(
+        "_dup", F.col("line_no") > F.col("_first_line")
+    ).drop("_first_line")
+    rows = keyed.unionByName(rows.filter(~F.col("_resolved")).withColumn("_dup", F.lit(False)))
     checking = F.col("validation_mode") != "NONE"
     pre = F.array_compact(
         F.array(
@@ -197,7 +204,15 @@ def import_verdicts(
         .agg(F.min("batch_order").alias("_first_order"))
     )
     existing = existing_cells(lines, rows).withColumn("_in_budget", F.lit(True))
-    rows = rows.join(first_new, ["target_budget_header_id", *CELL], "left").join(existing, ["target_budget_header_id", *CELL], "left")
+    resolved_rows = rows.filter(F.col("_resolved")).join(first_new, ["target_budget_header_id", *CELL], "left").join(
+        existing, ["target_budget_header_id", *CELL], "left"
+    )
+    rows = resolved_rows.unionByName(
+        rows.filter(~F.col("_resolved"))
+        .withColumn("_first_order", F.lit(None).cast("bigint"))
+        .withColumn("_in_budget", F.lit(None).cast("boolean")),
+        allowMissingColumns=False,
+    )
     exists = F.col("_resolved") & (
         F.coalesce("_in_budget", F.lit(False)) | F.coalesce(F.col("_first_order") < F.col("batch_order"), F.lit(False))
     )
