@@ -8,7 +8,18 @@ from plancraft.llm.exact_duplicates import exact_duplicates
 from plancraft.llm.mixing import mix_plan
 from plancraft.llm.repetition import repetition_report
 from plancraft.llm.secret_scan import secret_report
+from plancraft.llm.surrogates import replace_private
 from plancraft.llm.texts import read_documents
+from plancraft.llm.toxicity import fit, toxicity_scores
+from plancraft.llm.url_rules import judge_urls
+
+
+#: Key of the surrogates; a deployment passes its own secret to ``replace_private``.
+SURROGATE_KEY = b"surrogates of the example job"
+
+
+def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
+    return replace_private(read_documents(spark, root), SURROGATE_KEY)
 
 
 def mix_of_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +36,12 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def secrets_found(spark: SparkSession, root: str) -> DataFrame:
     return secret_report(read_documents(spark, root))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    docs = read_documents(spark, root)
+    return toxicity_scores(docs, fit(docs, spark.read.parquet(f"{root}/labels.parquet")))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"))
