@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plancraft.llm.texts import without_ids
+from plancraft.llm.texts import lookup, without_ids
 
 SALTS = 16
 
@@ -46,22 +46,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     below all others, and a group in which every id is null keeps null. Rows that
     repeat an id and its text are counted each and share one verdict.
     """
-    # A group is looked up by (digest, salt), so its members spread over the salts.
-    groups = copy_groups(docs, id_col, text_col).select(
-        "digest", "keep_id", "group_size", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    )
+    rows = _keyed(docs, id_col, text_col).select("doc_id", "digest")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return (
-        _keyed(docs, id_col, text_col)
-        .drop("text")
-        .join(groups, ["digest", "salt"], "left")
-        .select(
-            "doc_id",
-            keep_id.alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-            F.col("digest").alias("text_sha256"),
-        )
+    return lookup(rows, copy_groups(docs, id_col, text_col), "digest", "doc_id").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        F.col("digest").alias("text_sha256"),
     )
 
 

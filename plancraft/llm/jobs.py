@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plancraft.llm.exact_duplicates import exact_duplicates
 from plancraft.llm.mixing import mix_plan
+from plancraft.llm.near_duplicates import near_duplicates
+from plancraft.llm.passages import shared_passages
 from plancraft.llm.repetition import repetition_report
 from plancraft.llm.secret_scan import secret_report
 from plancraft.llm.surrogates import replace_private
@@ -45,3 +47,11 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judge_urls(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    return near_duplicates(read_documents(spark, root), n=4)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    return shared_passages(read_documents(spark, root))

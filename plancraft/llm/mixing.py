@@ -22,14 +22,14 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEAT = 2.0
 
-GROUP_ROWS = 50_000
+GROUP_ROWS = 5_000
 FAN_IN = 64
 
 
 def source_targets(
     sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeat: float = MAX_REPEAT
 ) -> DataFrame:
-    """Targets of ``sources`` (source, source_size): columns source, source_size and target.
+    """``sources`` (source, source_size) with their target in words.
 
     Sources in code-point order, null last, take the weights in turn and divide
     ``share`` times all words by them. A target stops at ``max_repeat`` times its
@@ -38,7 +38,7 @@ def source_targets(
     ranked = number_rows(sources.withColumn("_all", F.lit(0)), ["_all"], [F.col("source").asc_nulls_last()], "_rank")
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1).cast("int"))
     table = stored(
-        ranked.select("source", "source_size", turn.alias("weight"), (max_repeat * F.col("source_size")).alias("most")),
+        ranked.drop("_rank", "_all").select("*", turn.alias("weight"), (max_repeat * F.col("source_size")).alias("most")),
         "source_weights",
     )
     total = share * (table.agg(F.sum("source_size")).first()[0] or 0)
@@ -53,7 +53,7 @@ def source_targets(
             break
         full, level = n, (total - taken) / free
     target = F.when(above, F.col("most")).otherwise(F.col("weight") * level) if free else F.col("most")
-    return table.select("source", "source_size", target.alias("target"))
+    return table.withColumn("target", target).drop("weight", "most")
 
 
 def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -107,10 +107,11 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
         "document_sizes",
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    groups = F.ceil(F.count(F.lit(1)) / GROUP_ROWS)
+    sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), groups.alias("groups")), "sources")
+    most_groups = sources.agg(F.max("groups")).first()[0] or 1
     targets = source_targets(sources, **options).withColumnRenamed("source", "_source")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    groups = max(1, sized.count() // GROUP_ROWS)
     state = (
         sized.join(targets, sized["source"].eqNullSafe(targets["_source"]))
         .drop("_source")
@@ -118,7 +119,7 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         .withColumn("fraction", rate - F.floor(rate))
         .withColumn("luck", _luck(seed))
         .withColumn("open", F.col("fraction") > 0)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+        .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.col("groups")))
     )
     settled = state.filter(~F.col("open"))
     rest = state.filter("open")
@@ -127,10 +128,10 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         level = stored(rest.groupBy("source", "group").applyInPandas(settle, state.schema), "mix_level")
         settled = settled.unionByName(level.filter(~F.col("open")))
         rest = level.filter("open").withColumn("luck", _luck(seed))
-        if groups == 1:
+        if most_groups == 1:
             break
-        groups = -(-groups // FAN_IN)
-        rest = rest.withColumn("group", F.pmod(F.col("group"), F.lit(groups)))
+        most_groups = -(-most_groups // FAN_IN)
+        rest = rest.withColumn("groups", F.ceil(F.col("groups") / FAN_IN)).withColumn("group", F.pmod("group", "groups"))
     # one document per source may be left; chance decides on it
     last = rest.withColumn("copies", F.col("copies") + (F.col("luck") < F.col("fraction")).cast("long"))
     return settled.unionByName(last).select(

@@ -69,6 +69,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """Left join of ``rows`` with a ``table`` of one row per ``key``, where a few keys may hold most rows.
+
+    The table is repeated once per salt, and the rows of a key spread over the
+    salts by another column, so no key meets in a single task.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is not in the one column of ``dropped``; rows without an id stay."""
     ids = dropped.toDF("_dropped_id")
