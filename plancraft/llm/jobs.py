@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plancraft.llm.exact_duplicates import exact_duplicates
 from plancraft.llm.mixing import mix_plan
 from plancraft.llm.near_duplicates import near_duplicates
 from plancraft.llm.passages import shared_passages
+from plancraft.llm.pieces import decode_ids, encode_texts, read_model
 from plancraft.llm.repetition import repetition_report
 from plancraft.llm.secret_scan import secret_report
 from plancraft.llm.surrogates import replace_private
@@ -55,3 +58,15 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return shared_passages(read_documents(spark, root))
+
+
+def default_piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether they decode to the same text."""
+    model = read_model(model_path or default_piece_model())
+    coded = encode_texts(read_documents(spark, root).select("doc_id", "text"), model)
+    return coded.select("doc_id", "token_ids", decode_ids(coded["token_ids"], model).eqNullSafe(coded["text"]).alias("round_trip"))

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from plancraft.llm.components import connected_components
 from plancraft.llm.texts import lookup, stored, struct_array, struct_type, utf8, without_ids
@@ -27,7 +27,10 @@ MIN_SIMILARITY_PCT = 80
 #: 64 bands of 8 slots miss a pair of similarity 0.8 with probability 8e-6, and
 #: bring documents that share half their shingles together in 1 of 5 cases.
 BANDS, ROWS = 64, 8
-SLOTS = BANDS * ROWS  # a power of two
+#: Members of a bucket that is tested pair by pair.
+SMALL_BUCKET = 16
+SLOTS = BANDS * ROWS  # a power of two, so that odd steps visit every slot
+_LAST_SLOT = np.uint64(SLOTS - 1)
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0xD6E8FEB86659FD93], np.uint64)
@@ -60,13 +63,14 @@ def shingle_hashes(words: list[bytes], hashes: dict[bytes, int], n: int) -> np.n
 def superminhash(shingles: np.ndarray) -> np.ndarray:
     """The signature of a set of 64-bit hashes: rank and random fraction of the best offer of each slot."""
     best = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
-    first, step = shingles % np.uint64(SLOTS), (shingles >> np.uint64(32)) | np.uint64(1)
-    for rank in range(SLOTS):
-        at = np.array([rank], np.uint64)
-        slot = (first + at * step) % np.uint64(SLOTS)
-        offer = (at << np.uint64(32)) | (_mixed(shingles + at * _ODD[0]) >> np.uint64(32))
-        np.minimum.at(best, slot.astype(np.intp), offer)
-        if int(best.max()) >> 32 <= rank:
+    first, step = shingles & _LAST_SLOT, (shingles >> np.uint64(32)) | np.uint64(1)
+    at_once = -(-8 * SLOTS // len(shingles))  # ranks that mostly fill all slots
+    for start in range(0, SLOTS, at_once):
+        rank = np.arange(start, min(start + at_once, SLOTS), dtype=np.uint64)[:, None]
+        slot = (first + rank * step) & _LAST_SLOT
+        offer = (rank << np.uint64(32)) | (_mixed(shingles + rank * _ODD[0]) >> np.uint64(32))
+        np.minimum.at(best, slot.ravel().view(np.int64), offer.ravel())
+        if int(best.max()) >> 32 < start + at_once:
             break
     return best
 
@@ -96,6 +100,15 @@ def _sketch(n: int):
     return sketch
 
 
+def _shingles(n: int):
+    @arrow_udf(ArrayType(LongType()))
+    def shingles(texts: pa.Array) -> pa.Array:
+        hashes = _WordHashes()
+        return pa.array([shingle_hashes(t.lower().split(), hashes, n).view(np.int64) for t in utf8(texts)], pa.list_(pa.int64()))
+
+    return shingles
+
+
 def _shingle_set(text: bytes, n: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[k:] for k in range(n)), strict=False)) if len(words) >= n else {tuple(words)}
@@ -118,56 +131,85 @@ def _similar(n: int, min_pct: int):
     return similar
 
 
-def _labelled(buckets: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``buckets`` (band, id) with the component of each id, without buckets that hold one component only."""
-    if links is None:
-        rows = buckets.withColumn("component", F.col("id"))
+# Buckets have the columns band and id, the number of an id's shingles (total) and
+# an upper bound of those that any other text has too (shared).
+
+
+def _still_mixed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``buckets`` with the component of each id and the members of each band, without bands that hold one component only."""
+    rows = buckets.select("band", "id", "total", "shared")
+    if groups is None:
+        rows = rows.withColumn("component", F.col("id"))
     else:
-        rows = buckets.select("band", "id").join(links, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("band")
-    return stored(rows.join(mixed, "band", "left_semi"), "bands")
+        rows = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    bands = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("members"))
+    return stored(rows.join(bands.filter("lo < hi").select("band", "members"), "band"), "bands")
+
+
+def _may_be_similar(x: str, y: str, min_pct: int) -> Column:
+    """Whether the counts of two texts allow the similarity: at most the shared shingles of either are common."""
+    common = F.least(F.col(f"{x}.shared"), F.col(f"{y}.shared"))
+    return 100 * common >= min_pct * (F.col(f"{x}.total") + F.col(f"{y}.total") - common)
+
+
+def _led(buckets: DataFrame, min_pct: int) -> DataFrame:
+    """Pairs (a, b) of one leader per band, a text with little of its own, with every member of another component."""
+    order = F.struct(F.expr("total - shared"), F.xxhash64("id"), "id", "component", "total", "shared")
+    leaders = buckets.groupBy("band").agg(F.min(order).alias("lead"))
+    led = buckets.alias("m").join(leaders, "band").filter("component <> lead.component")
+    return led.filter(_may_be_similar("m", "lead", min_pct)).select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
+
+
+def _across(buckets: DataFrame, min_pct: int) -> DataFrame:
+    """All pairs (a, b) of a band that are in different components and may be similar."""
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+    rest = buckets.alias("x").join(buckets.alias("y"), apart & _may_be_similar("x", "y", min_pct))
+    return rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
+def _rare_shingle_buckets(texts: DataFrame, n: int, min_pct: int) -> DataFrame:
+    """Buckets in which all similar ones of ``texts`` (id, text) meet, and few others.
+
+    Two sets that share ``min_pct`` percent cannot differ in all of their rarest
+    shingles: taking the share that may differ and one more, at least one is
+    common. A passage that many texts hold is frequent and so brings none together.
+    """
+    shingles = stored(texts.select("id", F.explode(_shingles(n)("text")).alias("band")), "shingles")
+    counted = shingles.join(shingles.groupBy("band").count().filter("count > 1"), "band", "left")
+    ranked = counted.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "band"))).alias("s"),
+        F.count(F.lit(1)).alias("total"),
+        F.count("count").alias("shared"),
+    )
+    rarest = F.slice("s", 1, (F.col("total") - F.ceil(F.col("total") * min_pct / 100) + 1).cast("int"))
+    return ranked.select("id", "total", "shared", F.explode(rarest).alias("r")).filter("r.count > 1").select("r.band", "id", "total", "shared")
 
 
 def similar_pairs(texts: DataFrame, buckets: DataFrame, n: int, min_pct: int) -> DataFrame:
-    """Verified links (a, b) that connect all similar ``texts`` (id, text) sharing one of ``buckets`` (band, id).
+    """Verified links (a, b) that connect the similar ones of ``texts`` (id, text) that share a band of ``buckets``.
 
-    A bucket of many copies needs few links, not all pairs. So each round tests
-    every member against one leader per bucket, and buckets whose members are
-    connected drop out. When leaders bring nothing new, or little is left, the
-    pairs between still separate components are tested one by one.
+    A bucket of many copies needs few links, not all pairs: every member is
+    tested against one leader, and buckets whose members are connected drop out.
+    Small buckets that are left are tested pair by pair. Large ones mostly come
+    from a passage that different documents share, so their members meet anew by
+    their rare shingles, and then go through the same two steps.
     """
     check = _similar(n, min_pct)
+    a = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
+    b = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
-        b = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
         both = pairs.distinct().join(a, "a").join(b, "b")
         return stored(both.filter(check("a_text", "b_text")).select("a", "b"), "similar")
 
-    found, labels, turn = None, None, 0
-    while True:
-        buckets = _labelled(buckets, labels)
-        per_component = buckets.groupBy("band", "component").count()
-        squares = per_component.groupBy("band").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        members, pairs = squares.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
-        if not members:
-            return found if found is not None else buckets.select(F.col("id").alias("a"), F.col("id").alias("b"))
-        last = turn and (pairs <= 4 * members or not new)
-        if last:
-            x, y = buckets.alias("x"), buckets.alias("y")
-            rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-            tests = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        else:
-            order = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("component").alias("component"))
-            leaders = buckets.groupBy("band").agg(F.min(order).alias("lead"))
-            led = buckets.join(leaders, "band").filter("component <> lead.component")
-            tests = led.select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
-        links = verified(tests)
-        new = not links.isEmpty()
-        found = links if found is None else found.unionByName(links)
-        if last:
-            return found
-        labels, turn = connected_components(found), turn + 1
+    links = verified(_led(_still_mixed(buckets, None), min_pct))
+    groups = connected_components(links)
+    rest = _still_mixed(buckets, groups)
+    small, large = rest.filter(F.col("members") <= SMALL_BUCKET), rest.filter(F.col("members") > SMALL_BUCKET)
+    crowded = texts.join(large.select("id").distinct(), "id", "left_semi")
+    split = _still_mixed(_rare_shingle_buckets(crowded, n, min_pct), groups)
+    links = links.unionByName(verified(_across(small, min_pct).unionByName(_led(split, min_pct))))
+    return links.unionByName(verified(_across(_still_mixed(split, connected_components(links)), min_pct)))
 
 
 def near_duplicates(
@@ -187,7 +229,7 @@ def near_duplicates(
     # Texts with the same words form a class; one of them stands for all.
     classes = stored(known.groupBy("words").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")), "classes")
     bands = known.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.explode("bands").alias("band"), F.col("doc_id").alias("id")
+        F.explode("bands").alias("band"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("total"), F.col("n_shingles").alias("shared")
     )
     shared = bands.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("band")
     buckets = stored(bands.join(shared, "band", "left_semi").distinct(), "buckets")
