@@ -38,7 +38,7 @@ def source_targets(
     ranked = number_rows(sources.withColumn("_all", F.lit(0)), ["_all"], [F.col("source").asc_nulls_last()], "_rank")
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1).cast("int"))
     table = stored(
-        ranked.drop("_rank", "_all").select("*", turn.alias("weight"), (max_repeat * F.col("source_size")).alias("most")),
+        ranked.select("*", turn.alias("weight"), (max_repeat * F.col("source_size")).alias("most")).drop("_rank"),
         "source_weights",
     )
     total = share * (table.agg(F.sum("source_size")).first()[0] or 0)

@@ -81,19 +81,20 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` (word) of up to ``MAX_LATTICE_CHARS`` characters with the ids of their pieces."""
     table = words.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double")
     n = F.length("word")
-    starts = words.select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    # All rows of a word stay in its partition, so the lattice is grouped without another shuffle.
+    starts = words.repartition("word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.col("n") - F.col("start")))).alias("size"))
     found = spans.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size"))).join(F.broadcast(table), "piece", "left")
-    end = F.col("start") + F.col("size")
-    ends = _bit(F.col("start")).bitwiseOR(_bit(end))
-    edge = F.struct(
-        (-F.col("score")).alias("cost"),
-        "start",
-        ends.alias("ends"),
-        (_bit(end) - _bit(F.col("start") + 1)).alias("inside"),
-        F.when(F.col("id").isNull(), _byte_ids(F.col("piece"), model.first_byte)).otherwise(F.array("id")).alias("ids"),
-    )
-    lattice = found.filter("id is not null or size = 1").groupBy("word", "n").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    match = F.struct((-F.col("score")).alias("cost"), "start", "size", "id")
+    matches = found.filter("id is not null or size = 1").groupBy("word", "n").agg(F.array_sort(F.collect_list(match)).alias("matches"))
+
+    def edge(m: Column) -> Column:
+        first, end = _bit(m["start"]), _bit(m["start"] + m["size"])
+        char = F.substr("word", m["start"] + 1, F.lit(1))
+        ids = F.when(m["id"].isNull(), _byte_ids(char, model.first_byte)).otherwise(F.array(m["id"]))
+        return F.struct(m["start"].alias("start"), first.bitwiseOR(end).alias("ends"), (end - 2 * first).alias("inside"), ids.alias("ids"))
+
+    lattice = matches.select("word", "n", F.transform("matches", edge).alias("edges"))
 
     def merged(cuts: Column, _: Column) -> Column:
         """The boundaries after the best merge of two neighbours, or as they are."""
