@@ -31,6 +31,9 @@ FREQUENT_WORDS = 200_000
 #: A word's boundaries are the bits of one long number. Longer words are left to the library, one by one.
 MAX_LATTICE_CHARS = 62
 
+#: The matches of so many words fit in a task's memory.
+WORDS_PER_TASK = 20_000
+
 _WORD = SPACE + "+[^" + SPACE + "]*"
 _WORDS = re.compile(_WORD)
 
@@ -81,8 +84,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` (word) of up to ``MAX_LATTICE_CHARS`` characters with the ids of their pieces."""
     table = words.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double")
     n = F.length("word")
+    groups = 1 + words.count() // WORDS_PER_TASK
     # All rows of a word stay in its partition, so the lattice is grouped without another shuffle.
-    starts = words.repartition("word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    starts = words.repartition(groups, "word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.col("n") - F.col("start")))).alias("size"))
     found = spans.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size"))).join(F.broadcast(table), "piece", "left")
     match = F.struct((-F.col("score")).alias("cost"), "start", "size", "id")
