@@ -103,7 +103,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     def merged(cuts: Column, _: Column) -> Column:
         """The boundaries after the best merge of two neighbours, or as they are."""
         possible = F.filter(
-            "edges", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
+            "longer", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
         )
         return F.coalesce(cuts.bitwiseAND(F.bitwise_not(F.get(possible, F.lit(0))["inside"])), cuts)
 
@@ -113,6 +113,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inside"]) == 0),
     )
     in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["ids"].alias("ids"))))
+    lattice = lattice.withColumn("longer", F.filter("edges", lambda e: e["inside"] != 0))
     return lattice.withColumn("cuts", cuts).select("word", F.flatten(F.transform(in_order, lambda e: e["ids"])).alias("ids"))
 
 
@@ -147,8 +148,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
 
     @arrow_udf(ArrayType(StringType()))
     def rare_words(texts: pa.Array) -> pa.Array:
-        found = [list(set(_WORDS.findall(SPACE + t.replace(" ", SPACE))) - known.value.keys()) if t else [] for t in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        common = known.value
+        found = [set(_WORDS.findall(SPACE + t.replace(" ", SPACE))) if t else () for t in texts.to_pylist()]
+        return pa.array([[w for w in own if w not in common] for own in found], pa.list_(pa.string()))
 
     @arrow_udf(ArrayType(IntegerType()))
     def joined(texts: pa.Array, rare: pa.Array, ids: pa.Array) -> pa.Array:
@@ -161,7 +163,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
         values = pa.array(np.frombuffer(b"".join(parts), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=texts.is_null())
 
-    key = F.xxhash64(text, F.reverse(text))
+    # Texts that happen to share a key get the words of both, which does no harm.
+    key = F.xxhash64(text)
     needed = docs.select(key.alias("_key"), F.explode(rare_words(text)).alias("word")).distinct()
     packed = _packed(F.col("ids"))
     lists = needed.join(words.select("word", packed.alias("ids")), "word").groupBy("_key").agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
