@@ -39,8 +39,11 @@ def money_sum0(c) -> Column:
     return F.coalesce(F.sum(F.coalesce(col_(c), F.lit(0))), F.lit(0)).cast(MONEY)
 
 
-def round_half_away(c, scale_col, lo: int = -6, hi: int = 8) -> Column:
-    """Round to a per-row number of decimals; ``round`` needs a literal scale, so branch on it."""
+def round_half_away(c, scale_col, lo: int = -15, hi: int = 8) -> Column:
+    """Round to a per-row number of decimals; ``round`` needs a literal scale, so branch on it.
+
+    The branches cover every digit of the money type; a higher scale changes nothing.
+    """
     c = col_(c)
     s = col_(scale_col)
     expr = c

@@ -124,7 +124,7 @@ def explode_hierarchy(
         path = F.reverse("chain")
     else:
         pos = F.array_position(F.transform("chain", lambda x: x["id"]), F.lit(root_id))
-        reached = walked.withColumn("_pos", pos).filter(F.col("_pos") > 0)
+        reached = walked.withColumn("_pos", pos).filter((F.col("_pos") > 0) & (F.col("_pos") <= max_depth + 1))
         reached = reached.withColumn("chain", F.slice("chain", 1, F.col("_pos"))).filter(
             F.forall("chain", lambda x: x["ok"])
         )
@@ -265,14 +265,12 @@ def hierarchy_defects(
     max_depth: int = 10,
     include_inactive: bool = False,
 ) -> DataFrame:
-    """Cost centers the tree walk never reaches, with the first reason met walking up.
-
-    Walking up from the node, each step checks in turn: the parent id names no
-    row (ORPHAN), the node was already visited (CYCLE), the node does not
-    qualify on ``as_of`` (EXCLUDED). Every existing node on the walk is visited
-    before the walk can end in a missing parent or a revisit, so a
-    non-qualifying node anywhere on the chain makes it EXCLUDED. A chain that
-    reaches a root cleanly but is deeper than ``max_depth`` is TOO_DEEP.
+    """Cost centers the tree walk never reaches, with the first reason that holds for the whole walk up.
+
+    In this order: the walk ends at a parent id that names no row (ORPHAN), it
+    revisits a node (CYCLE), the node or an ancestor does not qualify on
+    ``as_of`` (EXCLUDED), or the node is deeper than ``max_depth`` (TOO_DEEP).
+    So an inactive node below a cycle is CYCLE.
     """
     reached = explode_hierarchy(cost_center, as_of, root_id, max_depth, include_inactive).select(
         F.col("cost_center_id").alias("_r")
@@ -281,9 +279,9 @@ def hierarchy_defects(
     top = _jump_to_top(cost_center, ok)
     missing = top.join(reached, top["cost_center_id"] == reached["_r"], "left_anti")
     reason = (
-        F.when(~F.col("all_ok"), F.lit("EXCLUDED"))
-        .when(F.col("end") == "ORPHAN", F.lit("ORPHAN"))
+        F.when(F.col("end") == "ORPHAN", F.lit("ORPHAN"))
         .when(F.col("end") == "CYCLE", F.lit("CYCLE"))
+        .when(~F.col("all_ok"), F.lit("EXCLUDED"))
         .when(F.col("depth") > max_depth, F.lit("TOO_DEEP"))
         .otherwise(F.lit("OUTSIDE_ROOT"))
     )

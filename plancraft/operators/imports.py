@@ -107,9 +107,13 @@ def _dim_keys(accounts: DataFrame, cost_centers: DataFrame, periods: DataFrame):
 def resolve_keys(staged: DataFrame, accounts: DataFrame, cost_centers: DataFrame, periods: DataFrame) -> DataFrame:
     """Add account, cost-center and period ids (exact, case-sensitive matches) plus their flags."""
     acc, cc, per = _dim_keys(accounts, cost_centers, periods)
+    # Rows without a code find nothing; keys of their own keep them from meeting in one task.
+    code = F.coalesce("cost_center_code", F.concat(F.lit("\0"), F.hash("batch_id", "line_no").cast("string")))
     return (
         staged.join(acc, "account_number", "left")
-        .join(cc, "cost_center_code", "left")
+        .withColumn("_code", code)
+        .join(cc.withColumnRenamed("cost_center_code", "_code"), "_code", "left")
+        .drop("_code")
         .join(per, ["fiscal_year", "fiscal_month"], "left")
     )
 
@@ -255,6 +259,23 @@ def import_verdicts(
     )
 
 
+def split_applied(verdicts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The INSERTED and UPDATED rows that change lines, and the INSERTED rows refused because their cell is taken.
+
+    Batches that check nothing or reject duplicates may name a cell that a line
+    of the budget, or an earlier inserted row, already holds. Only an UPDATED
+    row may change such a line.
+    """
+    key = ["target_budget_header_id", *CELL]
+    applied = verdicts.filter(F.col("action").isin("INSERTED", "UPDATED"))
+    place = F.struct("batch_order", "line_no")
+    first = applied.filter(F.col("action") == "INSERTED").groupBy(*key).agg(F.min(place).alias("_first"))
+    held = existing_cells(lines, applied).withColumn("_held", F.lit(True))
+    marked = applied.join(first, key, "left").join(held, key, "left")
+    taken = (F.col("action") == "INSERTED") & (F.coalesce("_held", F.lit(False)) | (place > F.col("_first")))
+    return marked.filter(~taken).drop("_first", "_held"), marked.filter(taken).drop("_first", "_held")
+
+
 def import_budget_batches(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("batch_id", "line_no", "is_valid", "action", "error_codes")
 

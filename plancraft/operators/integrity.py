@@ -164,6 +164,11 @@ def _parent_keys(tables, parent: str, key: str) -> DataFrame:
     return F.broadcast(keys) if parent in FIXED_TABLES else keys
 
 
+def _spread(reference: Column, row_id: Column) -> Column:
+    """A reference as join key; NULL ones, often most rows, get negative keys of their own instead of one task."""
+    return F.coalesce(reference, -1 - F.abs(F.hash(row_id).cast("bigint")))
+
+
 def check_foreign_keys(tables) -> DataFrame:
     """One row per (child row, broken reference); NULL references are fine.
 
@@ -182,7 +187,7 @@ def check_foreign_keys(tables) -> DataFrame:
         broken = []
         for j, (_, col, parent, key) in enumerate(fks):
             pk = _parent_keys(tables, parent, key).select(F.col("_pk").alias(f"_k{j}"))
-            base = base.join(pk, base[f"_v{j}"] == pk[f"_k{j}"], "left")
+            base = base.join(pk, _spread(base[f"_v{j}"], base["row_id"]) == pk[f"_k{j}"], "left")
             broken.append(
                 F.when(
                     F.col(f"_v{j}").isNotNull() & F.col(f"_k{j}").isNull(),
@@ -208,7 +213,7 @@ def flag_violations(tables, name: str) -> DataFrame:
         names.append(F.when(F.col(f"_u{i}"), F.lit(f"{name}.unique({','.join(cols)})")))
     for j, (child, col, parent, key) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == name):
         pk = _parent_keys(tables, parent, key).select(F.col("_pk").alias(f"_f{j}"))
-        df = df.join(pk, df[col] == pk[f"_f{j}"], "left")
+        df = df.join(pk, _spread(df[col].cast("bigint"), _row_id(df)) == pk[f"_f{j}"], "left")
         names.append(F.when(F.col(col).isNotNull() & F.col(f"_f{j}").isNull(), F.lit(f"{name}.{col}->{parent}")))
     helper = [c for c in df.columns if c.startswith("_u") or c.startswith("_f")]
     return df.withColumn("violations", F.array_compact(F.array(*names))).drop(*helper)

@@ -34,10 +34,9 @@ def number_rows(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group in ``order`` (which must be a total order)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn("_pid", F.spark_partition_id())
+    slices = [num_partitions] if num_partitions else []
+    ranged = df.repartitionByRange(*slices, *[F.col(b) for b in by], *order_cols).withColumn("_pid", F.spark_partition_id())
     local = cut_lineage(
         ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order_cols)))
     )

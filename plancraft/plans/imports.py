@@ -21,6 +21,7 @@ class ImportRun:
     verdicts: DataFrame
     inserted: DataFrame
     updated: DataFrame
+    refused: DataFrame
     quarantine: DataFrame
     summary: DataFrame
     errors: DataFrame
@@ -37,7 +38,8 @@ def import_budgets(
     ``import_batch`` tables. Writes ``verdicts`` (one per staged row, in batch
     apply order and line number), ``inserted`` (new BULK_IMPORT lines carrying
     their batch id), ``updated`` (existing lines with the imported amounts and
-    spread method; the last batch in apply order wins), ``quarantine``
+    spread method; the last batch in apply order wins), ``refused`` (INSERTED
+    rows whose cell is taken, which change nothing), ``quarantine``
     (rejected rows with 'CODE: message' texts) and the three batch reports.
     """
     raw = tables.budget_import if raw is None else raw
@@ -50,7 +52,8 @@ def import_budgets(
         out_dir,
         "verdicts",
     )
-    applied = verdicts.filter(F.col("action").isin("INSERTED", "UPDATED"))
+    applied, taken = I.split_applied(verdicts, tables.budget_line_item)
+    refused = save(taken.select("batch_id", "line_no", "target_budget_header_id", *CELL), out_dir, "refused")
     # Per target cell: the first applying batch creates the line, the last one sets its amounts.
     w_last = Window.partitionBy("target_budget_header_id", *CELL).orderBy(F.col("batch_order").desc(), F.col("line_no").desc())
     latest = applied.withColumn("_rn", F.row_number().over(w_last)).filter("_rn = 1").drop("_rn")
@@ -138,4 +141,4 @@ def import_budgets(
         out_dir,
         "report",
     )
-    return ImportRun(verdicts, inserted, updated, quarantine, summary, errors, sample, report)
+    return ImportRun(verdicts, inserted, updated, refused, quarantine, summary, errors, sample, report)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plancraft.sources.tables import write_table
@@ -55,3 +55,12 @@ def conform_to(df: DataFrame, schema) -> DataFrame:
     """Select ``schema``'s columns in order, filling absent ones with NULL of the declared type."""
     have = set(df.columns)
     return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_free_versions(new: DataFrame, headers: DataFrame, order: str) -> DataFrame:
+    """New budget headers with the next free version numbers of their code and year, in ``order``."""
+    key = ["budget_code", "fiscal_year"]
+    last = headers.groupBy(*key).agg(F.max("version_number").alias("_last"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    version = (F.coalesce("_last", F.lit(0)) + F.col("_place")).cast("int")
+    return new.withColumn("_place", place).join(last, key, "left").withColumn("version_number", version).drop("_place", "_last")

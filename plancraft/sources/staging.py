@@ -75,6 +75,7 @@ def stage_fixed_width(
     batch_id: str | None = None,
     first_row: int = 2,
     max_errors: int = 1000,
+    error_path: str | None = None,
     batch_id_pattern: str = r"([^/]+)$",
 ) -> StagedFile:
     """Typed staging rows from fixed-width files, and the bad records.
@@ -85,6 +86,8 @@ def stage_fixed_width(
     ``batch_id`` or, without one, the first group of ``batch_id_pattern`` in
     the file path (by default the file name). Parsing then follows the
     delivered-row staging: text trimmed, empty as NULL, plain numbers only.
+    A file with more than ``max_errors`` bad records stops the load; otherwise
+    they are added to ``error_path`` when that is given.
     """
     lines = _numbered_lines(spark, path).filter(F.col("line_no") >= first_row)
     record_end = max(f.start + f.width - 1 for f in layout)
@@ -113,9 +116,11 @@ def stage_fixed_width(
     )
     flagged = staged.withColumn("reasons", reasons)
     bad = flagged.filter(F.size("reasons") > 0).select("file", "batch_id", "line_no", F.array_join("reasons", "; ").alias("reason"))
-    n_bad = bad.count()
-    if n_bad > max_errors:
-        raise TooManyBadRecords(f"{n_bad} bad records exceed the limit of {max_errors}")
+    worst = bad.groupBy("file").count().orderBy(F.desc("count")).first()
+    if worst and worst["count"] > max_errors:
+        raise TooManyBadRecords(f"{worst['count']} bad records in {worst['file']} exceed the limit of {max_errors} per file")
+    if error_path:
+        bad.write.mode("append").parquet(error_path)
     rows = flagged.filter(F.size("reasons") == 0).select(
         "batch_id", "line_no", *[c for c in RAW_TEXT]
     )

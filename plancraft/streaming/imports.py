@@ -6,8 +6,9 @@ given the stream checkpoint. After the stream has consumed everything that
 has arrived, the results are brought up to date: batches that received rows
 since the last applied epoch, and every batch after the earliest of them in
 (received time, batch id) order, are computed again from all staged rows and
-their results replace the earlier ones folder by folder (one folder per batch
-id). ``progress`` records the last applied epoch and is written last.
+their verdicts replace the earlier ones folder by folder (one folder per batch
+id); line changes, quarantine and reports are rewritten from all verdicts.
+``progress`` records the last applied epoch and is written last.
 
 So rows of a batch that arrive late are never lost, a replayed or restarted
 run rewrites the same folders with the same content, and a batch delivered
@@ -37,7 +38,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def stage_stream(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1) -> None:
+def stage_stream(spark: SparkSession, source_path: str, out_dir: str) -> None:
     """Consume every row that has arrived at ``source_path`` into the staging folder, then stop."""
     staging = out_path(out_dir, "staging")
 
@@ -46,7 +47,6 @@ def stage_stream(spark: SparkSession, source_path: str, out_dir: str, max_files_
 
     query = (
         spark.readStream.schema(SCHEMAS["budget_import"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)
         .writeStream.foreachBatch(stage)
         .option("checkpointLocation", out_path(out_dir, "checkpoint"))
@@ -83,9 +83,11 @@ def apply_arrived_batches(tables: PlanningTables, out_dir: str, run: Run) -> lis
             rows, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item
         ).join(F.broadcast(affected), "batch_id", "left_semi")
         _overwrite_batches(verdicts, out_path(out_dir, "verdicts"))
-        written = spark.read.parquet(out_path(out_dir, "verdicts")).join(F.broadcast(affected), "batch_id", "left_semi")
-        changes = written.filter(F.col("action").isin("INSERTED", "UPDATED")).select(
-            F.col("batch_id"),
+        # Line changes, quarantine and reports follow from the verdicts of all batches and are
+        # rewritten whole, so nothing stays of a batch whose rows got another verdict.
+        applied = spark.read.schema(verdicts.schema).parquet(out_path(out_dir, "verdicts"))
+        changes = I.split_applied(applied, tables.budget_line_item)[0].select(
+            "batch_id",
             F.col("target_budget_header_id").alias("budget_header_id"),
             *I.CELL,
             "original_amount",
@@ -97,19 +99,19 @@ def apply_arrived_batches(tables: PlanningTables, out_dir: str, run: Run) -> lis
             "line_no",
             run.ts().alias("last_modified_date_time"),
         )
-        _overwrite_batches(changes, out_path(out_dir, "line_changes"))
-        _overwrite_batches(
-            I.finding_messages(written).select("batch_id", "line_no", "error_codes", "messages"), out_path(out_dir, "quarantine")
-        )
-        # Batch reports over every applied row; they are small and rewritten whole.
-        applied = spark.read.parquet(out_path(out_dir, "verdicts"))
-        I.import_batch_summary(applied, batches).write.mode("overwrite").parquet(out_path(out_dir, "report_summary"))
-        I.import_error_summary(applied).write.mode("overwrite").parquet(out_path(out_dir, "report_errors"))
-        I.rejected_import_sample(applied).write.mode("overwrite").parquet(out_path(out_dir, "report_rejected_sample"))
+        _rewrite(changes, out_path(out_dir, "line_changes"))
+        _rewrite(I.finding_messages(applied).select("batch_id", "line_no", "error_codes", "messages"), out_path(out_dir, "quarantine"))
+        _rewrite(I.import_batch_summary(applied, batches), out_path(out_dir, "report_summary"))
+        _rewrite(I.import_error_summary(applied), out_path(out_dir, "report_errors"))
+        _rewrite(I.rejected_import_sample(applied), out_path(out_dir, "report_rejected_sample"))
     spark.createDataFrame([(int(newest),)], "epoch bigint").write.mode("append").parquet(out_path(out_dir, "progress"))
     return affected_ids
 
 
+def _rewrite(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
 def _overwrite_batches(df: DataFrame, path: str) -> None:
     """Replace the folders of the batches present in ``df``, leaving other batches as they are."""
     df.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -79,7 +79,7 @@ def line_deltas(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_summary_stream(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_summary_stream(spark: SparkSession, source_path: str, out_dir: str) -> None:
     """Consume every line version that has arrived at ``source_path`` into the delta log, then stop."""
     deltas_dir = out_path(out_dir, "deltas")
 
@@ -88,7 +88,6 @@ def run_summary_stream(spark: SparkSession, source_path: str, out_dir: str, max_
 
     stream = (
         spark.readStream.schema(SCHEMAS["budget_line_item"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)
     )
     query = (

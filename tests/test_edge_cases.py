@@ -26,18 +26,20 @@ def _cc(spark, rows):
 def test_defect_reasons(spark):
     # Made-up forest: a clean chain 1-2-3, an inactive node 4 with child 5, an orphan 6 (parent 99),
     # a two-node cycle 7<->8 with child 9, a chain 10..22 deeper than ten below root 10,
-    # and an inactive node 23 whose parent is the orphan 6 (excluded first, walking up).
+    # and an inactive node 23 whose parent is the orphan 6 (the walk ends at no row).
     rows = [(1, None, True, "1"), (2, 1, True, "0.5"), (3, 2, True, "0.5"), (4, 1, False, "1"), (5, 4, True, "1"),
             (6, 99, True, "1"), (7, 8, True, "1"), (8, 7, True, "1"), (9, 7, True, "1"), (10, None, True, "1")]
     rows += [(i, i - 1, True, "1") for i in range(11, 23)]
     rows += [(23, 6, False, "1")]
     cc = _cc(spark, rows)
     got = {r["cost_center_id"]: r["reason"] for r in H.hierarchy_defects(cc).collect()}
-    assert got == {4: "EXCLUDED", 5: "EXCLUDED", 6: "ORPHAN", 7: "CYCLE", 8: "CYCLE", 9: "CYCLE", 21: "TOO_DEEP", 22: "TOO_DEEP", 23: "EXCLUDED"}
+    assert got == {4: "EXCLUDED", 5: "EXCLUDED", 6: "ORPHAN", 7: "CYCLE", 8: "CYCLE", 9: "CYCLE", 21: "TOO_DEEP", 22: "TOO_DEEP", 23: "ORPHAN"}
     tree = {r["cost_center_id"]: r for r in H.explode_hierarchy(cc).collect()}
     assert set(tree) == {1, 2, 3} | set(range(10, 21))
     assert tree[3]["cumulative_weight"] == 0.25 and tree[3]["level"] == 2 and tree[3]["is_leaf"]
     assert tree[1]["child_count"] == 1 and not tree[1]["is_leaf"]
+    below = {r["cost_center_id"]: r["level"] for r in H.explode_hierarchy(cc, root_id=11, max_depth=4).collect()}
+    assert below == {11 + i: i for i in range(5)}
     assert tree[20]["level"] == 10 and not tree[20]["is_leaf"] and tree[20]["child_count"] == 0
 
 

@@ -58,17 +58,18 @@ def test_reference_elimination_matches_pairwise_definition(spark, small_dir):
 
 
 def _walk_reason(node, nodes, ok, max_depth):
-    seen, cur, depth = set(), node, 0
+    seen, cur, depth, excluded = set(), node, 0, False
     while True:
         if cur not in nodes:
             return "ORPHAN"
         if cur in seen:
             return "CYCLE"
         seen.add(cur)
-        if not ok[cur]:
-            return "EXCLUDED"
+        excluded = excluded or not ok[cur]
         parent = nodes[cur]
         if parent is None:
+            if excluded:
+                return "EXCLUDED"
             return "TOO_DEEP" if depth > max_depth else None
         cur, depth = parent, depth + 1
 
