@@ -135,6 +135,18 @@ def word_table(texts: DataFrame, model: PieceModel) -> DataFrame:
     return stored(coded.join(counted, "word"), "word_pieces")
 
 
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """The words above the least count that at most ``FREQUENT_WORDS`` reach, counts taken in steps of a tenth."""
+    step = F.floor(10 * F.log2("count"))
+    least, total = None, 0
+    for row in words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect():
+        total += row["n"]
+        if total > FREQUENT_WORDS:
+            break
+        least = row["step"]
+    return words.filter(step >= least if least is not None else F.lit(False))
+
+
 def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", name: str = "token_ids") -> DataFrame:
     """``docs`` with the piece ids of the text column; all rows and columns stay.
 
@@ -143,7 +155,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
     """
     text = F.col(text_col)
     words = word_table(docs.select(text.alias("text")), model)
-    frequent = words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word", "ids").toPandas()
+    frequent = _most_frequent(words).select("word", "ids").toPandas()
     known = docs.sparkSession.sparkContext.broadcast({w: np.asarray(i, np.int32).tobytes() for w, i in zip(frequent["word"], frequent["ids"], strict=True)})
 
     @arrow_udf(ArrayType(StringType()))
