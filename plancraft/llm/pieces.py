@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-Each distinct word is encoded once. Its substrings of bounded length meet the
-piece table in a join; the matches are the edges of the word's lattice, and a
-fold over them with ``aggregate`` picks the path that the model defines: merges
-in the order of their scores, leftmost first. Byte pieces stand for characters
+Texts are cut where no piece of the model can reach across: at spaces, and
+mostly also around digits and between letters and signs. Each distinct word
+that results is encoded once. Its substrings of bounded length meet the piece
+table in a join; the matches are the edges of the word's lattice, and a fold
+over them with ``aggregate`` picks the path that the model defines: merges in
+the order of their scores, leftmost first. Byte pieces stand for characters
 that the model lacks.
 
 Texts are then put together from words. The most frequent words, a bounded
@@ -12,11 +14,16 @@ number, are at hand in every task; the others are joined.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +37,17 @@ SPACE = "▁"
 FREQUENT_WORDS = 200_000
 #: A word's boundaries are the bits of one long number. Longer words are left to the library, one by one.
 MAX_LATTICE_CHARS = 62
-
 #: The matches of so many words fit in a task's memory.
 WORDS_PER_TASK = 20_000
+#: Distinct words that a task counts before it passes them on.
+COUNTED_AT_ONCE = 200_000
 
-_WORD = SPACE + "+[^" + SPACE + "]*"
-_WORDS = re.compile(_WORD)
+_SPACED_WORD = f"{SPACE}+[^{SPACE}]*"
+_SPACED_WORDS = re.compile(_SPACED_WORD)
+#: Letters and signs apart, digits one by one: for models none of whose pieces mixes them.
+_UNMIXED_WORD = rf"{SPACE}*\p{{L}}+|{SPACE}*[^{SPACE}\p{{L}}\p{{Nd}}]+|{SPACE}+|\p{{Nd}}"
+#: Set in a word's boundaries once no merge is left.
+_DONE = -(2**63)
 
 
 class PieceModel(NamedTuple):
@@ -46,6 +58,7 @@ class PieceModel(NamedTuple):
     texts: list[bytes]
     first_byte: int
     longest: int
+    word: str
 
 
 def read_model(path: str) -> PieceModel:
@@ -61,12 +74,28 @@ def read_model(path: str) -> PieceModel:
         texts[i] = piece.replace(SPACE, " ").encode()
     for value in range(256):
         texts[first_byte + value] = bytes([value])
-    return PieceModel(proto, pieces, texts, first_byte, max(len(p) for p, _, _ in pieces))
+    word = _UNMIXED_WORD if all(regex.fullmatch(_UNMIXED_WORD, piece) for piece, _, _ in pieces) else _SPACED_WORD
+    return PieceModel(proto, pieces, texts, first_byte, max(len(p) for p, _, _ in pieces), word)
+
+
+def _spaced(text: pa.StringScalar) -> list[str]:
+    """A text as the model sees it, spaces marked and one before the first word, cut at spaces."""
+    plain = text.as_py()
+    return _SPACED_WORDS.findall(SPACE + plain.replace(" ", SPACE)) if plain else []
+
 
+class _Coded(dict):
+    """The packed ids of what stands between spaces, put together from those of its words."""
 
-def _marked(text: Column) -> Column:
-    """The text as the model sees it: spaces marked, and one before the first word."""
-    return F.when(text != "", F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
+    def __init__(self, pattern: str, common: dict[str, bytes]):
+        self.words, self.common, self.rare = regex.compile(pattern).findall, common, {}
+
+    def __missing__(self, spaced: str) -> bytes:
+        words, common = self.words(spaced), self.common
+        if all(map(common.__contains__, words)):
+            self[spaced] = coded = b"".join([common[w] for w in words])
+            return coded
+        return b"".join([common.get(w) or self.rare[w] for w in words])
 
 
 def _bit(at: Column) -> Column:
@@ -81,58 +110,89 @@ def _byte_ids(char: Column, first_byte: int) -> Column:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` (word) of up to ``MAX_LATTICE_CHARS`` characters with the ids of their pieces."""
-    table = words.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double")
+    """``words`` (word, count) of up to ``MAX_LATTICE_CHARS`` characters with the ids of their pieces."""
+    ranked = sorted(model.pieces, key=lambda p: -p[2])
+    table = words.sparkSession.createDataFrame([(piece, rank, i) for rank, (piece, i, _) in enumerate(ranked)], "piece string, rank long, id long")
     n = F.length("word")
     groups = 1 + words.count() // WORDS_PER_TASK
     # All rows of a word stay in its partition, so the lattice is grouped without another shuffle.
-    starts = words.repartition(groups, "word").select("word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    starts = words.repartition(groups, "word").select("word", "count", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.col("n") - F.col("start")))).alias("size"))
     found = spans.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size"))).join(F.broadcast(table), "piece", "left")
-    match = F.struct((-F.col("score")).alias("cost"), "start", "size", "id")
-    matches = found.filter("id is not null or size = 1").groupBy("word", "n").agg(F.array_sort(F.collect_list(match)).alias("matches"))
-
-    def edge(m: Column) -> Column:
-        first, end = _bit(m["start"]), _bit(m["start"] + m["size"])
-        char = F.substr("word", m["start"] + 1, F.lit(1))
-        ids = F.when(m["id"].isNull(), _byte_ids(char, model.first_byte)).otherwise(F.array(m["id"]))
-        return F.struct(m["start"].alias("start"), first.bitwiseOR(end).alias("ends"), (end - 2 * first).alias("inside"), ids.alias("ids"))
+    # An edge is one number, which sorts by rank and start: rank, start (6 bits), size (6 bits), id + 1 (24 bits, 0 for no piece).
+    edge = F.coalesce("rank", F.lit(0)) * 2**36 + F.col("start").cast("long") * 2**30 + F.col("size").cast("long") * 2**24 + F.coalesce(F.col("id") + 1, F.lit(0))
+    matches = found.filter("id is not null or size = 1").groupBy("word", "count", "n").agg(F.sort_array(F.collect_list(edge.cast("long"))).alias("edges"))
 
-    lattice = matches.select("word", "n", F.transform("matches", edge).alias("edges"))
+    def bits(e: Column) -> Column:
+        start = F.shiftright(e, 30).bitwiseAND(63).cast("int")
+        first, end = _bit(start), _bit(start + F.shiftright(e, 24).bitwiseAND(63).cast("int"))
+        ids = e.bitwiseAND(2**24 - 1)
+        return F.struct(first.bitwiseOR(end).alias("ends"), (end - 2 * first).alias("inside"), start.alias("start"), ids.alias("id"))
 
     def merged(cuts: Column, _: Column) -> Column:
-        """The boundaries after the best merge of two neighbours, or as they are."""
+        """The boundaries after the best merge of two neighbours, or marked as done."""
         possible = F.filter(
             "longer", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
         )
-        return F.coalesce(cuts.bitwiseAND(F.bitwise_not(F.get(possible, F.lit(0))["inside"])), cuts)
+        after = cuts.bitwiseAND(F.bitwise_not(F.get(possible, F.lit(0))["inside"]))
+        return F.when(cuts < 0, cuts).otherwise(F.coalesce(after, cuts.bitwiseOR(F.lit(_DONE))))
 
-    cuts = F.aggregate(F.sequence(F.lit(1), F.col("n")), _bit(F.col("n") + 1) - 1, merged)
+    def piece_ids(e: Column) -> Column:
+        char = F.substr("word", e["start"] + 1, F.lit(1))
+        return F.when(e["id"] == 0, _byte_ids(char, model.first_byte)).otherwise(F.array((e["id"] - 1).cast("int")))
+
+    lattice = matches.withColumn("edges", F.transform("edges", bits)).withColumn("longer", F.filter("edges", lambda e: e["inside"] != 0))
+    every = _bit(F.col("n") + 1) - 1
+    # With a second mention of "longer" the optimizer computes it once a word, not once a merge.
+    cuts = F.when(F.size("longer") == 0, every).otherwise(F.aggregate(F.sequence(F.lit(1), F.col("n")), every, merged))
     path = F.filter(
         "edges",
         lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inside"]) == 0),
     )
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["ids"].alias("ids"))))
-    lattice = lattice.withColumn("longer", F.filter("edges", lambda e: e["inside"] != 0))
-    return lattice.withColumn("cuts", cuts).select("word", F.flatten(F.transform(in_order, lambda e: e["ids"])).alias("ids"))
+    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
+    return lattice.withColumn("cuts", cuts).select("word", "count", F.flatten(F.transform(in_order, piece_ids)).alias("ids"))
 
 
 def _encode_long(words: DataFrame, proto: bytes) -> DataFrame:
     @arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        return pa.array([model.encode(t[1:]) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        # The library marks a space before every text. It goes to a digit, which no word joins, and both are left out.
+        lead = len(model.encode("0"))
+        return pa.array([model.encode("0" + t)[lead:] for t in texts.to_pylist()], pa.list_(pa.int32()))
+
+    return words.select("word", "count", encode("word").alias("ids"))
 
-    return words.select("word", encode("word").alias("ids"))
+
+def _counted_words(texts: DataFrame, pattern: str) -> DataFrame:
+    """Every distinct word of ``texts`` (text) with its count."""
+
+    def batch(seen: Counter) -> pa.RecordBatch:
+        words: defaultdict[str, int] = defaultdict(int)
+        for spaced, count in seen.items():
+            for word in regex.findall(pattern, spaced):
+                words[word] += count
+        return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for texts in batches:
+            for text in texts.column(0):
+                seen.update(_spaced(text))
+                if len(seen) > COUNTED_AT_ONCE:
+                    yield batch(seen)
+                    seen.clear()
+        yield batch(seen)
+
+    return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def word_table(texts: DataFrame, model: PieceModel) -> DataFrame:
     """Every distinct word of ``texts`` (text) with its count and piece ids."""
-    words = texts.select(F.explode(F.regexp_extract_all(_marked(F.col("text")), F.lit(_WORD), 0)).alias("word"))
-    counted = stored(words.groupBy("word").count(), "words")
+    counted = stored(_counted_words(texts, model.word), "words")
     fits = F.length("word") <= MAX_LATTICE_CHARS
-    coded = encode_words(counted.filter(fits).select("word"), model).unionByName(_encode_long(counted.filter(~fits), model.proto))
-    return stored(coded.join(counted, "word"), "word_pieces")
+    coded = encode_words(counted.filter(fits), model).unionByName(_encode_long(counted.filter(~fits), model.proto))
+    return stored(coded, "word_pieces")
 
 
 def _most_frequent(words: DataFrame) -> DataFrame:
@@ -155,40 +215,50 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
     """
     text = F.col(text_col)
     words = word_table(docs.select(text.alias("text")), model)
+    pattern, kind = model.word, np.dtype(np.uint16 if len(model.texts) <= 2**16 else np.int32)
     frequent = _most_frequent(words).select("word", "ids").toPandas()
-    known = docs.sparkSession.sparkContext.broadcast({w: np.asarray(i, np.int32).tobytes() for w, i in zip(frequent["word"], frequent["ids"], strict=True)})
+    known = docs.sparkSession.sparkContext.broadcast({w: np.asarray(i, kind).tobytes() for w, i in zip(frequent["word"], frequent["ids"], strict=True)})
+
+    @arrow_udf(BinaryType())
+    def packed(ids: pa.Array) -> pa.Array:
+        values, ends = ids.flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes(), np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+        return pa.array([values[a:b] for a, b in itertools.pairwise((ends * kind.itemsize).tolist())], pa.binary())
 
     @arrow_udf(ArrayType(StringType()))
     def rare_words(texts: pa.Array) -> pa.Array:
-        common = known.value
-        found = [set(_WORDS.findall(SPACE + t.replace(" ", SPACE))) if t else () for t in texts.to_pylist()]
-        return pa.array([[w for w in own if w not in common] for own in found], pa.list_(pa.string()))
+        common, whole, rows = known.value, set(), []
+        for t in texts:
+            if len(whole) > COUNTED_AT_ONCE:
+                whole.clear()
+            rare = set()
+            for spaced in set(_spaced(t)) - whole:
+                own = [w for w in regex.findall(pattern, spaced) if w not in common]
+                rare.update(own)
+                if not own:
+                    whole.add(spaced)
+            rows.append(list(rare))
+        return pa.array(rows, pa.list_(pa.string()))
 
     @arrow_udf(ArrayType(IntegerType()))
     def joined(texts: pa.Array, rare: pa.Array, ids: pa.Array) -> pa.Array:
-        parts, ends, common = [], [0], known.value
-        for t, own, own_ids in zip(texts.to_pylist(), rare.to_pylist(), ids.to_pylist(), strict=True):
-            more = dict(zip(own or [], own_ids or [], strict=True))
-            coded = b"".join([common.get(w) or more[w] for w in _WORDS.findall(SPACE + t.replace(" ", SPACE))]) if t else b""
+        parts, ends, codes = [], [0], _Coded(pattern, known.value)
+        for t, own, own_ids in zip(texts, rare.to_pylist(), ids.to_pylist(), strict=True):
+            codes.rare = dict(zip(own or [], own_ids or [], strict=True))
+            coded = b"".join([codes[spaced] for spaced in _spaced(t)])
             parts.append(coded)
-            ends.append(ends[-1] + len(coded) // 4)
-        values = pa.array(np.frombuffer(b"".join(parts), np.int32))
+            ends.append(ends[-1] + len(coded) // kind.itemsize)
+        values = pa.array(np.frombuffer(b"".join(parts), kind).astype(np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=texts.is_null())
 
     # Texts that happen to share a key get the words of both, which does no harm.
     key = F.xxhash64(text)
-    needed = docs.select(key.alias("_key"), F.explode(rare_words(text)).alias("word")).distinct()
-    packed = _packed(F.col("ids"))
-    lists = needed.join(words.select("word", packed.alias("ids")), "word").groupBy("_key").agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
+    # Rows are spread by word once, for both the removal of repeats and the join; none of these words is frequent.
+    needed = docs.select(key.alias("_key"), F.explode(rare_words(text)).alias("word")).repartition("word").distinct()
+    lists = needed.join(words.select("word", packed("ids").alias("ids")), "word").groupBy("_key").agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
     rows = docs.withColumn("_key", key).join(lists, "_key", "left")
     return rows.withColumn(name, joined(text, F.col("_rare.word"), F.col("_rare.ids"))).drop("_key", "_rare")
 
 
-@arrow_udf(BinaryType())
-def _packed(ids: pa.Array) -> pa.Array:
-    return pa.array([np.asarray(i, np.int32).tobytes() for i in ids.to_pylist()], pa.binary())
-
-
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text of a list of piece ids; null for null. Marked spaces become plain ones."""
     pieces = model.texts
