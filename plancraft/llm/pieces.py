@@ -91,11 +91,17 @@ class _Coded(dict):
         self.words, self.common, self.rare = regex.compile(pattern).findall, common, {}
 
     def __missing__(self, spaced: str) -> bytes:
-        words, common = self.words(spaced), self.common
-        if all(map(common.__contains__, words)):
-            self[spaced] = coded = b"".join([common[w] for w in words])
+        common = self.common
+        coded = common.get(spaced) or self.rare.get(spaced)
+        if coded:
             return coded
-        return b"".join([common.get(w) or self.rare[w] for w in words])
+        words = self.words(spaced)
+        coded = b"".join([common.get(w) or self.rare[w] for w in words])
+        if all(map(common.__contains__, words)):
+            if len(self) > COUNTED_AT_ONCE:
+                self.clear()
+            self[spaced] = coded
+        return coded
 
 
 def _bit(at: Column) -> Column:
@@ -169,8 +175,9 @@ def _counted_words(texts: DataFrame, pattern: str) -> DataFrame:
 
     def batch(seen: Counter) -> pa.RecordBatch:
         words: defaultdict[str, int] = defaultdict(int)
+        cut = regex.compile(pattern).findall
         for spaced, count in seen.items():
-            for word in regex.findall(pattern, spaced):
+            for word in cut(spaced):
                 words[word] += count
         return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "count"])
 
@@ -216,23 +223,24 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
     text = F.col(text_col)
     words = word_table(docs.select(text.alias("text")), model)
     pattern, kind = model.word, np.dtype(np.uint16 if len(model.texts) <= 2**16 else np.int32)
-    frequent = _most_frequent(words).select("word", "ids").toPandas()
-    known = docs.sparkSession.sparkContext.broadcast({w: np.asarray(i, kind).tobytes() for w, i in zip(frequent["word"], frequent["ids"], strict=True)})
 
     @arrow_udf(BinaryType())
     def packed(ids: pa.Array) -> pa.Array:
         values, ends = ids.flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes(), np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
         return pa.array([values[a:b] for a, b in itertools.pairwise((ends * kind.itemsize).tolist())], pa.binary())
 
+    frequent = _most_frequent(words).select("word", packed("ids").alias("ids")).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*frequent.to_pydict().values(), strict=True)))
+
     @arrow_udf(ArrayType(StringType()))
     def rare_words(texts: pa.Array) -> pa.Array:
-        common, whole, rows = known.value, set(), []
+        cut, common, whole, rows = regex.compile(pattern).findall, known.value, set(), []
         for t in texts:
             if len(whole) > COUNTED_AT_ONCE:
                 whole.clear()
             rare = set()
-            for spaced in set(_spaced(t)) - whole:
-                own = [w for w in regex.findall(pattern, spaced) if w not in common]
+            for spaced in {w for w in _spaced(t) if w not in common and w not in whole}:
+                own = [w for w in cut(spaced) if w not in common]
                 rare.update(own)
                 if not own:
                     whole.add(spaced)
@@ -265,7 +273,12 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @arrow_udf(StringType())
     def decoded(lists: pa.Array) -> pa.Array:
-        texts = [None if i is None else b"".join([pieces[x] for x in i])[1:].decode(errors="replace") for i in lists.to_pylist()]
-        return pa.array(texts, pa.string())
+        table = pa.array(pieces, pa.binary())
+
+        def text(ids: pa.Array) -> str:
+            whole = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], table.take(ids)), b"")
+            return whole[0].as_py()[1:].decode(errors="replace")
+
+        return pa.array([text(i.values) if i.is_valid else None for i in lists], pa.string())
 
     return decoded(ids)
