@@ -58,7 +58,8 @@ _CAPITALIZED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 _TITLED = re.compile(rf"\b({'|'.join(TITLES)})\.?\ (?:({_CAPITALIZED})\ )?({_CAPITALIZED})")
 _FULL = re.compile(rf"\b({'|'.join(_GENDER)})\ ({_CAPITALIZED})")
 _HEAD = re.compile(r"(?:\+\d{1,3}(?=[ .-])|\+|[A-Z]{2})?")
-_MARKS = frozenset(_GENDER) | frozenset(TITLES) | {t + "." for t in TITLES}
+_WORD = re.compile(r"\w+")
+_MARKS = frozenset(_GENDER) | frozenset(TITLES)
 
 
 def _script(name: str) -> str:
@@ -74,7 +75,7 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
     if "@" in text:
         yield from ((m.start(), m.end(), "email") for m in _EMAIL.finditer(text))
     yield from ((m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text))
-    if not _MARKS.isdisjoint(text.split()):
+    if not _MARKS.isdisjoint(_WORD.findall(text)):  # the same word boundaries as in the patterns
         for m in _TITLED.finditer(text):
             gender = TITLES[m[1]]
             if m[2]:
