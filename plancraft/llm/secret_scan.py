@@ -9,6 +9,7 @@ run that reaches its class's limit is a secret unless the allow-list explains it
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from hashlib import sha256
 from math import log2
 
@@ -37,12 +38,20 @@ CLASSES = (
     ("alphanumeric", frozenset("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), 3.7),
     ("base64", frozenset("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"), 3.9),
 )
+_DATE = r"\d{4}-\d\d-\d\d(?:[T_-]?\d[\d_-]*Z?|T)?"
 #: Strings that look random but are no secrets: plain numbers, words and joined words, UUIDs, dates, placeholders.
 ALLOWED = re.compile(
     r"[0-9_=/+-]+|[A-Za-z][a-z]*(?:[-_/][A-Za-z]?[a-z]*)*|[A-Z]+(?:[-_/][A-Z]*)*"
-    r"|[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}|\d{4}-\d\d-\d\d.*"
+    rf"|[0-9a-fA-F]{{8}}-(?:[0-9a-fA-F]{{4}}-){{3}}[0-9a-fA-F]{{12}}|{_DATE}"
     r"|(?i:.*(?:example|sample|placeholder|changeme|xxxx|abcdefgh|12345678).*)"
 )
+#: Where a run that is not suspicious as a whole is cut, in this order: dates and placeholders that stand as
+#: words of their own, the sign between a name and its value, and plain words and numbers of a path or name.
+_CUTS = (
+    re.compile(rf"(?<![A-Za-z0-9])(?:{_DATE}|(?i:examples?|samples?|placeholder|changeme|x{{4,}}|abcdefgh|12345678))(?![A-Za-z0-9])"),
+    re.compile(r"=(?!=*$)"),
+    re.compile(r"(?<![^=/_])(?:[0-9+-]+|[A-Za-z][a-z]*|[A-Z]+)(?![^=/_])"),
+)
 _TERM = [0.0] + [n / WINDOW * log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
 
@@ -76,11 +85,35 @@ def random_looking(run: str) -> bool:
     return peak_entropy(run) >= limit
 
 
+def suspicious_parts(run: str, start: int = 0) -> Iterator[tuple[int, int]]:
+    """(start, end) of the random-looking parts of a run that begins at ``start``; the whole run if it looks random itself."""
+    if len(run) < WINDOW:
+        return
+    if random_looking(run):
+        yield start, start + len(run)
+        return
+    for cut in _CUTS:
+        at, ends = 0, [(m.start(), m.end()) for m in cut.finditer(run)]
+        if ends:
+            for stop, after in [*ends, (len(run), len(run))]:
+                at += len(run[at:stop]) - len(run[at:stop].lstrip("=/_-"))
+                yield from suspicious_parts(run[at:stop], start + at)
+                at = after
+            return
+
+
+def _rest(text: str, start: int, end: int, run_start: int) -> Iterator[tuple[int, int]]:
+    """The suspicious parts of what a pattern match has left of a run, without the signs that join them."""
+    while run_start < start < end and text[start] in "=/_-":
+        start += 1
+    return suspicious_parts(text[start:end], start)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, rank of kind, end) of every secret, sorted; positions are code points.
 
     The patterns give all their matches, overlapping ones of other kinds
-    included. The entropy search adds runs that no pattern has touched.
+    included. The entropy search adds what looks random in the rest of each run.
     """
     found = []
     lower = text.lower()
@@ -90,13 +123,16 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     base = sorted(found)
-    i, reach = 0, 0  # ``reach``: where the pattern matches that begin before the end of this run end
+    i, reach = 0, 0  # ``reach``: where the pattern matches seen so far end
     for m in _CANDIDATE.finditer(text):
+        at = m.start()
         while i < len(base) and base[i][0] < m.end():
+            if base[i][0] > max(at, reach):
+                found += [(s, 3, e) for s, e in _rest(text, max(at, reach), base[i][0], m.start())]
             reach = max(reach, base[i][2])
             i += 1
-        if reach <= m.start() and random_looking(m[0]):
-            found.append((m.start(), 3, m.end()))
+        if reach < m.end():
+            found += [(s, 3, e) for s, e in _rest(text, max(at, reach), m.end(), m.start())]
     return sorted(found)
 
 
