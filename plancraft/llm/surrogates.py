@@ -54,9 +54,21 @@ _NUMBER = re.compile(
     )""",
     re.VERBOSE,
 )
-_CAPITALIZED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
+_CAPITALIZED = r"[^\W\d_a-zß-öø-ÿа-я](?:[^\W\d_]+|['’][^\W\d_a-zß-öø-ÿа-я][^\W\d_]+)(?:-[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+)*"
 _TITLED = re.compile(rf"\b({'|'.join(TITLES)})\.?\ (?:({_CAPITALIZED})\ )?({_CAPITALIZED})")
 _FULL = re.compile(rf"\b({'|'.join(_GENDER)})\ ({_CAPITALIZED})")
+# Words that a person's name follows, whatever the name is.
+_INTRODUCED = re.compile(
+    r"\b(?:(?:[Mm]y|[Hh]is|[Hh]er) name is|[Nn]amed|(?:[Mm]ein|[Ss]ein|[Ii]hr) Name ist|heiße|heißt|m['’]appelle|s['’]appelle|[Mm]e llamo|[Ss]e llama|nombre es|зовут"
+    r"|Dr\.?|Prof\.?|Professor|Doctor|Doktor|Dear|Lieber?|Chère?|Querid[oa]|wife|husband|son|daughter|brother|sister|mother|father|friend|colleague)"
+    rf"\ (?!(?:Sir|Madam|All|Team|Customers?|Colleagues|Friends|Kollegen|Freunde|The|Dr|Prof|{'|'.join(TITLES)})\b)(?:({_CAPITALIZED})\ )?({_CAPITALIZED})"
+)
+_INTRODUCTIONS = frozenset(
+    "is named Named ist heiße heißt appelle llamo llama es зовут Dr Prof Professor Doctor Doktor Dear Liebe Lieber Cher Chère Querido Querida "
+    "wife husband son daughter brother sister mother father friend colleague".split()
+)
+# A name before the person's e-mail address.
+_ADDRESSED = re.compile(rf"\b({_CAPITALIZED})\ ({_CAPITALIZED})\ ?[<(\[][\w.%+-]+@")
 _HEAD = re.compile(r"(?:\+\d{1,3}(?=[ .-])|\+|[A-Z]{2})?")
 _WORD = re.compile(r"\w+")
 _MARKS = frozenset(_GENDER) | frozenset(TITLES)
@@ -66,24 +78,56 @@ def _script(name: str) -> str:
     return "cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "latin"
 
 
+def _person(m: re.Match, first: int, last: int, gender: str = "", alone: str = "last") -> Iterator[tuple[int, int, str]]:
+    """The names in two groups of a match; one that stands alone is of the part ``alone``, unless it is a listed first name."""
+    given = m[first] or m[last]
+    if given in _GENDER:
+        gender = gender or _GENDER[given].split()[0]
+    elif not gender:
+        gender = "any" if _script(given) == "latin" else "female" if m[last][-1] in "ая" else "male"
+    if m[first]:
+        yield m.start(first), m.end(first), f"first {gender} {_script(m[first])}"
+    part = "last" if m[first] or m[last] not in _GENDER else "first"
+    if not m[first] and part == "last":
+        part = alone
+    yield m.start(last), m.end(last), f"{part} {gender} {_script(m[last])}"
+
+
+def _people(text: str) -> Iterator[tuple[int, int, str]]:
+    """Names that their context shows: a title, a listed first name, an introduction or an e-mail address."""
+    words = set(_WORD.findall(text))  # the same word boundaries as in the patterns
+    if not _MARKS.isdisjoint(words):
+        for m in _TITLED.finditer(text):
+            yield from _person(m, 2, 3, TITLES[m[1]])
+        for m in _FULL.finditer(text):
+            yield from _person(m, 1, 2)
+    if not _INTRODUCTIONS.isdisjoint(words):
+        for m in _INTRODUCED.finditer(text):
+            yield from _person(m, 1, 2, alone="last" if m[0].startswith(("Dr", "Prof", "Doc", "Dok")) else "first")
+    if "@" in text:
+        for m in _ADDRESSED.finditer(text):
+            yield from _person(m, 1, 2)
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
     """(start, end, kind) of every entity of a text, some perhaps overlapping.
 
-    First names and surnames are entities of their own, so that a person
-    called by either later keeps the same surrogate.
+    First names and surnames are entities of their own. Each is found wherever
+    it stands in a text that once shows it to be a name, and is of one kind
+    there, so that a person called by either keeps the same surrogate. People
+    whom nothing in the text shows to be such are not found.
     """
     if "@" in text:
         yield from ((m.start(), m.end(), "email") for m in _EMAIL.finditer(text))
     yield from ((m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text))
-    if not _MARKS.isdisjoint(_WORD.findall(text)):  # the same word boundaries as in the patterns
-        for m in _TITLED.finditer(text):
-            gender = TITLES[m[1]]
-            if m[2]:
-                yield m.start(2), m.end(2), f"first {gender} {_script(m[2])}"
-            yield m.start(3), m.end(3), f"last {gender} {_script(m[3])}"
-        for m in _FULL.finditer(text):
-            yield m.start(1), m.end(1), "first " + _GENDER[m[1]]
-            yield m.start(2), m.end(2), f"last {_GENDER[m[1]].split()[0]} {_script(m[2])}"
+    names: dict[str, str] = {}
+    for start, end, kind in _people(text):
+        name = text[start:end]
+        if name not in names or " any " in names[name]:
+            names[name] = kind
+    if names:
+        mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b")
+        yield from ((m.start(), m.end(), names[m[0]]) for m in mention.finditer(text))
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
@@ -119,7 +163,8 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
 
     part, _, group = kind.partition(" ")
     if part == "first":
-        return "-".join(pick(FIRST_NAMES[group]) for _ in range(1 + attempt // 2))
+        pool = FIRST_NAMES.get(group) or FIRST_NAMES["female latin"] + FIRST_NAMES["male latin"]
+        return "-".join(pick(pool) for _ in range(1 + attempt // 2))
     if part == "last":
         gender, script = group.split()
         ending = pick(ENDINGS.get(f"{gender} {script}") or ENDINGS[script])
