@@ -64,7 +64,7 @@ _INTRODUCED = re.compile(
     rf"\ (?!(?:Sir|Madam|All|Team|Customers?|Colleagues|Friends|Kollegen|Freunde|The|Dr|Prof|{'|'.join(TITLES)})\b)(?:({_CAPITALIZED})\ )?({_CAPITALIZED})"
 )
 _INTRODUCTIONS = frozenset(
-    "is named Named ist heiße heißt appelle llamo llama es зовут Dr Prof Professor Doctor Doktor Dear Liebe Lieber Cher Chère Querido Querida "
+    "name Name nombre named Named heiße heißt appelle llamo llama зовут Dr Prof Professor Doctor Doktor Dear Liebe Lieber Cher Chère Querido Querida "
     "wife husband son daughter brother sister mother father friend colleague".split()
 )
 # A name before the person's e-mail address.
