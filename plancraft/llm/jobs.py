@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plancraft.llm.exact_duplicates import exact_duplicates
+from plancraft.llm.fill_middle import fill_in_middle_parts, original_text
 from plancraft.llm.mixing import mix_plan
 from plancraft.llm.near_duplicates import near_duplicates
 from plancraft.llm.passages import shared_passages
@@ -70,3 +72,17 @@ def encoded_documents(spark: SparkSession, root: str, model_path: str | None = N
     model = read_model(model_path or default_piece_model())
     coded = encode_texts(read_documents(spark, root).select("doc_id", "text"), model)
     return coded.select("doc_id", "token_ids", decode_ids(coded["token_ids"], model).eqNullSafe(coded["text"]).alias("round_trip"))
+
+
+def texts_with_moved_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the new and the restored text."""
+    parts = fill_in_middle_parts(read_documents(spark, root))
+    return parts.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
