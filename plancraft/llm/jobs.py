@@ -19,6 +19,7 @@ from plancraft.llm.surrogates import replace_private
 from plancraft.llm.texts import read_documents
 from plancraft.llm.toxicity import fit, toxicity_scores
 from plancraft.llm.url_rules import judge_urls
+from plancraft.llm.whitening import complete, fit as fit_whitening, identity_error, whiten
 
 
 #: Key of the surrogates; a deployment passes its own secret to ``replace_private``.
@@ -86,3 +87,21 @@ def texts_with_moved_middle(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def embeddings_whitened(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete embedding in whitened coordinates, one row per vector and component."""
+    vectors = complete(spark.read.parquet(f"{root}/embeddings.parquet"))
+    model = fit_whitening(vectors)
+    rows = vectors.select("vec_id", whiten(F.col("embedding"), model).alias("_w")).select("vec_id", "_w.*")
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id",
+        (F.col("_at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        # Exact as a decimal at any size; the long is null where it would not fit.
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("_at")).alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
