@@ -19,6 +19,7 @@ from plancraft.llm.surrogates import replace_private
 from plancraft.llm.texts import read_documents
 from plancraft.llm.toxicity import fit, toxicity_scores
 from plancraft.llm.url_rules import judge_urls
+from plancraft.llm.vector_duplicates import near_vectors
 from plancraft.llm.whitening import complete, fit as fit_whitening, identity_error, whiten
 
 
@@ -105,3 +106,8 @@ def embeddings_whitened(spark: SparkSession, root: str) -> DataFrame:
         F.get(explained, F.col("_at")).alias("explained"),
         F.lit(identity_error(rows)).alias("identity_error"),
     )
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 and more."""
+    return near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
