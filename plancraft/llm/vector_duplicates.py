@@ -11,13 +11,14 @@
    radii tell whether all members are linked or none. Only where neither is
    certain do members meet one by one.
 5. The links of a fixed number of vectors are counted against all vectors. While
-   fewer than nine tenths are found, shards overlap more and walks get wider.
+   fewer than nine tenths are found, shards grow, overlap more and walks get wider.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -99,34 +100,35 @@ def tight_groups(points: DataFrame, angle: float) -> DataFrame:
     return members.filter("node is not null").select("id", "node", "centre", "radius", "size")
 
 
-def _shards(nodes: DataFrame, border: float) -> DataFrame:
-    """The nodes once per shard they belong to."""
+def _shards(nodes: DataFrame, widen: int) -> DataFrame:
+    """The nodes once per shard they belong to; ``widen`` makes shards larger and lets them overlap more."""
+    most = SHARD_NODES * widen
 
     def deal(rows: pa.Table, centres: pa.Table) -> pa.Table:
         if not rows.num_rows or not centres.num_rows:
             return rows.drop_columns(["piece"])
         cosines = _matrix(rows["v"]) @ _matrix(centres["v"]).T
-        few = min(SHARDS_PER_NODE, cosines.shape[1])
+        few = min(SHARDS_PER_NODE * widen, cosines.shape[1])
         best = np.argsort(-cosines, axis=1, kind="stable")[:, :few]
         values = np.take_along_axis(cosines, best, 1)
-        row, k = np.nonzero(values >= values[:, :1] - border)
-        shard = pa.array(centres["id"].to_numpy()[best[row, k]])
+        row, k = np.nonzero(values >= values[:, :1] - BORDER * widen)
+        shard = pa.array(centres["child"].to_numpy()[best[row, k]])
         dealt = rows.drop_columns(["piece"]).take(pa.array(row))
         return dealt.set_column(dealt.schema.get_field_index("shard"), "shard", shard)
 
     dealt = nodes.withColumn("shard", F.lit(0).cast("long"))
-    while True:
-        sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > SHARD_NODES)
+    for turn in count():
+        sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most)
         sizes = stored(sizes, "large_shards")
         if sizes.isEmpty():
             return dealt
         large = lookup(dealt, sizes, "shard", "id")
-        wanted = F.greatest(F.lit(8), F.ceil(4 * F.col("n") / SHARD_NODES))
-        # New centres are drawn by a hash; at least eight are expected, so every pass makes shards smaller.
-        drawn = large.filter(F.pmod(F.xxhash64("id", "shard"), F.col("n")) < wanted)
+        wanted = F.greatest(F.lit(16), F.ceil(4 * F.col("n") / most))
+        # New centres are drawn by a hash; at least 16 are expected, so every turn makes shards smaller.
+        drawn = large.filter(F.pmod(F.xxhash64("id", "shard", F.lit(turn)), F.col("n")) < wanted)
         pieces = F.ceil(F.col("n") / DEALT_ROWS)
         piece = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("piece")
-        centres = stored(drawn.select("shard", "id", "v", piece), "shard_centres")
+        centres = stored(drawn.select("shard", F.xxhash64("shard", "id").alias("child"), "v", piece), "shard_centres")
         rows = large.filter("n is not null").withColumn("piece", F.pmod(F.xxhash64("id"), pieces)).drop("n")
         parts = rows.groupBy("shard", "piece").cogroup(centres.groupBy("shard", "piece")).applyInArrow(deal, dealt.schema)
         dealt = stored(large.filter("n is null").drop("n").unionByName(parts), "shards")
@@ -183,21 +185,21 @@ def _recall(units: DataFrame, found: DataFrame) -> float:
         return 1.0
     queries, ids = _matrix(drawn["v"]), drawn["id"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(queries), np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, DEALT_ROWS):
                 total += (queries @ _matrix(batch.column(0).slice(start, DEALT_ROWS)).T >= MIN_COSINE).sum(axis=1)
         yield pa.RecordBatch.from_arrays([ids.combine_chunks(), pa.array(total)], ["id", "n"])
 
-    true = units.select("v").mapInArrow(count, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
+    true = units.select("v").mapInArrow(links, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
     have, all_links = true.join(found, "id").agg(F.sum(F.least("n_links", "n")), F.sum("n")).first()
     return have / all_links if all_links else 1.0
 
 
 def _links(points: DataFrame, nodes: DataFrame, members: DataFrame, angle: float, widen: int) -> DataFrame:
     """(node, id, n, component): linked vectors outside a node's own members; ``id`` is null where n holds for all members."""
-    dealt = _shards(nodes, BORDER * widen)
+    dealt = _shards(nodes, widen)
     built = dealt.select("id", "shard", "v").groupBy("shard").applyInArrow(_build, "id long, shard long, links array<long>")
     united = built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"), F.collect_set("shard").alias("shards"))
     judged = dealt.join(united, "id").groupBy("shard").applyInArrow(_searcher(angle, BEAM * widen), "id long, n long, least long, unsure array<long>")
