@@ -11,8 +11,8 @@ from plancraft.functions.money import col_
 
 # Patterns the import accepts as plain numbers: an optional sign and digits for
 # years and months; an optional minus, digits and up to four decimals for amounts.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 
 def entity_code(code="cost_center_code") -> Column:

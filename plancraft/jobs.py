@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plancraft.operators import allocation as A
 from plancraft.operators import close as CL
@@ -20,6 +21,7 @@ from plancraft.operators import imports as I
 from plancraft.operators import integrity as G
 from plancraft.operators import reconciliation as X
 from plancraft.operators import reporting as R
+from plancraft.plans import allocation as allocation_plan
 from plancraft.plans import close as close_plan
 from plancraft.plans import consolidation as consolidation_plan
 from plancraft.plans import forecast as forecast_plan
@@ -228,6 +230,23 @@ def run_cost_allocation(spark, root):
     return A.run_cost_allocation(t.budget_header, t.budget_line_item, t.allocation_rule, t.cost_center, t.gl_account)
 
 
+def allocate_and_write(spark, root):
+    """Every allocated row of the approved budgets, and whether it became a budget line."""
+    r = allocation_plan.run_allocation(_t(spark, root), _out(spark, "allocate_and_write"), _run(root, "allocate"))
+    return r.actions.select(
+        "allocation_rule_id",
+        F.col("source_budget_line_item_id").alias("budget_line_item_id"),
+        "target_position",
+        "budget_header_id",
+        F.col("target_gl_account_id").alias("gl_account_id"),
+        F.col("target_cost_center_id").alias("cost_center_id"),
+        "fiscal_period_id",
+        "share",
+        "allocated_amount",
+        "action",
+    )
+
+
 def allocation_totals(spark, root):
     return A.allocation_totals(run_cost_allocation(spark, root))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.documents import budget_options
@@ -31,16 +31,21 @@ def source_budgets(headers: DataFrame) -> DataFrame:
     return headers.filter(F.col("status_code").isin(*SOURCE_STATUSES))
 
 
-def consolidated_headers(headers: DataFrame, run_date=DEFAULT_RUN_DATE, run_id: str = "", run_ts=None) -> DataFrame:
+def consolidated_headers(
+    headers: DataFrame, run_date=DEFAULT_RUN_DATE, run_id: str = "", run_ts=None, existing: DataFrame | None = None
+) -> DataFrame:
     """Draft consolidated header per approved or locked source budget.
 
-    Code = source code + ``_CONSOL_yyyyMMdd``; the version is one above the
-    highest existing version of that code and year. ``extended_properties``
-    wraps run lineage around the source's own properties as JSON.
+    Code = source code + ``_CONSOL_yyyyMMdd``; versions go on from the highest one
+    of that code and year among ``existing`` headers (default: ``headers``), in the
+    order of the sources' versions and ids. ``extended_properties`` wraps run
+    lineage around the source's own properties as JSON.
     """
     rd = F.lit(run_date).cast("date")
     src = source_budgets(headers).withColumn("_code", F.concat("budget_code", F.lit("_CONSOL_"), F.date_format(rd, "yyyyMMdd")))
-    existing = headers.groupBy(F.col("budget_code").alias("_ecode"), F.col("fiscal_year").alias("_eyear")).agg(
+    place = F.row_number().over(Window.partitionBy("_code", "fiscal_year").orderBy("version_number", "budget_header_id"))
+    src = src.withColumn("_place", place)
+    existing = (headers if existing is None else existing).groupBy(F.col("budget_code").alias("_ecode"), F.col("fiscal_year").alias("_eyear")).agg(
         F.max("version_number").alias("_maxv")
     )
     joined = src.join(existing, (src["_code"] == existing["_ecode"]) & (src["fiscal_year"] == existing["_eyear"]), "left")
@@ -65,7 +70,7 @@ def consolidated_headers(headers: DataFrame, run_date=DEFAULT_RUN_DATE, run_id:
         "fiscal_year",
         "start_period_id",
         "end_period_id",
-        (F.coalesce("_maxv", F.lit(0)) + 1).cast("int").alias("version_number"),
+        (F.coalesce("_maxv", F.lit(0)) + F.col("_place")).cast("int").alias("version_number"),
         lineage.alias("extended_properties"),
     )
 

@@ -24,8 +24,6 @@ from plancraft.session import cut_lineage
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
-_NODE = "struct<id:bigint,name:string,weight:double,ok:boolean>"
-
 
 def _qualifies(as_of, include_inactive: bool):
     cond = effective_on(as_of)
@@ -76,15 +74,18 @@ def _walk_up(cost_center: DataFrame, steps: int, ok_col) -> DataFrame:
             F.col("tip").alias("_ttip"),
             F.col("end").alias("_tend"),
         )
-        j = state.join(other, state["tip"] == other["_t"], "left")
+        j = state.join(other, state["tip"] == other["_t"], "left").withColumn("_ids", _chain_ids(F.col("chain")))
         open_ = F.col("end").isNull() & F.col("_t").isNotNull()
-        repeat = F.arrays_overlap(_chain_ids(F.col("chain")), _chain_ids(F.col("_tchain")))
-        joined = F.concat("chain", "_tchain")
+        # In a ring the appended chain ends before the first node already on this one.
+        seen = F.transform("_tchain", lambda x: F.array_contains("_ids", x["id"]))
+        first_seen = F.array_position(seen, F.lit(True)).cast("int")
+        repeat = first_seen > 0
+        joined = F.concat("chain", F.when(repeat, F.slice("_tchain", 1, first_seen - 1)).otherwise(F.col("_tchain")))
         too_long = F.size(joined) > cap
         state = j.select(
             "cost_center_id",
             "parent_cost_center_id",
-            F.when(open_ & ~repeat, F.slice(joined, 1, cap + 1)).otherwise(F.col("chain")).alias("chain"),
+            F.when(open_, F.slice(joined, 1, cap + 1)).otherwise(F.col("chain")).alias("chain"),
             F.when(open_ & ~repeat & ~too_long, F.col("_ttip")).alias("tip"),
             F.when(~open_, F.col("end"))
             .when(repeat, F.lit("CYCLE"))
