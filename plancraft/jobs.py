@@ -195,6 +195,14 @@ def consolidate_budgets(spark, root):
     return consolidation_plan.consolidate(_t(spark, root), _out(spark, "consolidate_budgets"), _run(root, "consolidate")).cells
 
 
+def consolidate_into_group_budget(spark, root):
+    """The cells of one group budget per fiscal year and scenario."""
+    out = _out(spark, "consolidate_into_group_budget")
+    return consolidation_plan.consolidate_groups(_t(spark, root), out, _run(root, "group")).cells.select(
+        "fiscal_year", "scenario_type", *C.CELL, "amount", "source_count"
+    )
+
+
 # -- allocation --------------------------------------------------------------
 
 def rule_targets(spark, root):
@@ -415,6 +423,11 @@ def close_period(spark, root):
     )
 
 
+def close_budgets(spark, root):
+    """The consolidated and allocated cells of every approved or locked budget after the closing chain."""
+    return close_plan.closed_cells(close_plan.close_budgets(_t(spark, root), _out(spark, "close_budgets"), _run(root, "close")))
+
+
 def close_report(spark, root):
     """The report of a hard close of October 2026 (blocked while earlier months of 2026 are open)."""
     return close_plan.close_period(

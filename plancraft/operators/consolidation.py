@@ -27,8 +27,8 @@ CELL = ["gl_account_id", "cost_center_id", "fiscal_period_id"]
 DEFAULT_RUN_DATE = dt.date(2027, 1, 8)
 
 
-def source_budgets(headers: DataFrame) -> DataFrame:
-    return headers.filter(F.col("status_code").isin(*SOURCE_STATUSES))
+def source_budgets(headers: DataFrame, statuses=SOURCE_STATUSES) -> DataFrame:
+    return headers.filter(F.col("status_code").isin(*statuses))
 
 
 def consolidated_headers(

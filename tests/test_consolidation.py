@@ -77,12 +77,14 @@ def test_consolidated_headers(spark):
     for h in headers:
         versions[(h["budget_code"], h["fiscal_year"])] = max(versions[(h["budget_code"], h["fiscal_year"])], h["version_number"])
     expected = {}
-    for h in headers:
+    # Versions of one code and year go on from the highest existing one, in the order of the sources.
+    for h in sorted(headers, key=lambda h: (h["version_number"], h["budget_header_id"])):
         if h["status_code"] in ("APPROVED", "LOCKED"):
             code = h["budget_code"] + "_CONSOL_20270108"
+            versions[(code, h["fiscal_year"])] += 1
             expected[h["budget_header_id"]] = (
                 code, h["budget_name"] + " - Consolidated", "CONSOLIDATED", h["scenario_type"], "DRAFT", h["fiscal_year"],
-                h["start_period_id"], h["end_period_id"], versions.get((code, h["fiscal_year"]), 0) + 1,
+                h["start_period_id"], h["end_period_id"], versions[(code, h["fiscal_year"])],
             )
     got = {r[0]: tuple(r[1:10]) for r in jobs.consolidated_headers(spark, folder).collect()}
     assert got == expected
