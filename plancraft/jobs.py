@@ -7,6 +7,7 @@ take the parameters explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from plancraft.plans import close as close_plan
 from plancraft.plans import consolidation as consolidation_plan
 from plancraft.plans import forecast as forecast_plan
 from plancraft.plans import imports as import_plan
+from plancraft.plans import journals as journal_plan
 from plancraft.plans import maintenance as maintenance_plan
 from plancraft.plans import reconciliation as reconciliation_plan
 from plancraft.plans.run import Run
@@ -85,6 +87,15 @@ def version_cost_centers(spark, root):
     return maintenance_plan.version_cost_centers(_t(spark, root), _out(spark, "version_cost_centers"))
 
 
+def restore_cost_centers(spark, root):
+    """Cost centers taken back to the end of 2021, as new versions."""
+    out = _out(spark, "restore_cost_centers")
+    return maintenance_plan.restore_cost_centers(_t(spark, root), out, dt.datetime(2021, 12, 31), dt.datetime(2027, 1, 8)).select(
+        "cost_center_id", "valid_from", "valid_to", "cost_center_code", "cost_center_name", "parent_cost_center_id",
+        "is_active", "allocation_weight", "is_current", "change",
+    )
+
+
 # -- reporting ---------------------------------------------------------------
 
 def budget_variance(spark, root):
@@ -134,6 +145,11 @@ def unchanged_lines_between_versions(spark, root):
     return R.unchanged_lines_between_versions(t.budget_header, t.budget_line_item)
 
 
+def trial_balance(spark, root):
+    t = _t(spark, root)
+    return R.trial_balance(t.budget_line_item, t.consolidation_journal, t.consolidation_journal_line, t.gl_account)
+
+
 # -- integrity ---------------------------------------------------------------
 
 def conform_line_items(spark, root):
@@ -351,6 +367,15 @@ def entity_summary(spark, root):
     return X.entity_summary(_pairs(t), R.budget_entities(t.budget_line_item, t.cost_center), t.budget_header)
 
 
+def reverse_journals(spark, root):
+    """The due reversals of auto-reversing journals, posted or held by a closed period."""
+    lines = journal_plan.reverse_journals(_t(spark, root), _out(spark, "reverse_journals"), _run(root, "reverse")).lines
+    return lines.select(
+        "journal_line_id", "journal_id", F.col("reversal_period_id").alias("fiscal_period_id"), "gl_account_id", "cost_center_id",
+        "debit_amount", "credit_amount", "local_currency_amount", "action",
+    )
+
+
 # -- imports -----------------------------------------------------------------
 
 def _verdicts(t: PlanningTables) -> DataFrame:

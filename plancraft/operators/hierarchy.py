@@ -335,9 +335,9 @@ VERSION_COLUMNS = (
 )
 
 
-def _all_versions(cost_center: DataFrame, history: DataFrame) -> DataFrame:
-    cur = cost_center.select(*VERSION_COLUMNS, F.lit(0).alias("_src"))
-    old = history.select(*VERSION_COLUMNS, F.lit(1).alias("_src"))
+def _all_versions(cost_center: DataFrame, history: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
+    cur = cost_center.select(*columns, F.lit(0).alias("_src"))
+    old = history.select(*columns, F.lit(1).alias("_src"))
     return cur.unionByName(old)
 
 
@@ -357,13 +357,13 @@ def cost_centers_as_of(cost_center: DataFrame, history: DataFrame, at=dt.datetim
     )
 
 
-def version_cost_centers(cost_center: DataFrame, history: DataFrame) -> DataFrame:
+def version_cost_centers(cost_center: DataFrame, history: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
     """One system-time version table: each version closes when the next one opens.
 
     Rows equal in (cost_center_id, valid_from) count once, the current row
     winning; the last version keeps its own valid_to and is the current one.
     """
-    versions = _all_versions(cost_center, history)
+    versions = _all_versions(cost_center, history, columns)
     dedup_w = Window.partitionBy("cost_center_id", "valid_from").orderBy("_src")
     versions = versions.withColumn("_rn", F.row_number().over(dedup_w)).filter("_rn = 1").drop("_rn")
     w = Window.partitionBy("cost_center_id").orderBy("valid_from")
@@ -372,10 +372,39 @@ def version_cost_centers(cost_center: DataFrame, history: DataFrame) -> DataFram
         "cost_center_id",
         "valid_from",
         F.coalesce(nxt, F.col("valid_to")).alias("valid_to"),
-        "cost_center_code",
-        "cost_center_name",
-        "parent_cost_center_id",
-        "is_active",
-        "allocation_weight",
+        *[c for c in columns if c not in ("cost_center_id", "valid_from", "valid_to")],
         nxt.isNull().alias("is_current"),
     )
+
+
+def apply_changes(versions: DataFrame, changes: DataFrame, at: dt.datetime) -> DataFrame:
+    """The version table after ``changes`` took effect at ``at``, with what became of each version in ``change``.
+
+    ``changes`` has one row per cost center to change: its id and the new value of
+    every column but the validity. Where a value differs from the current
+    version, that version ends at ``at`` (CLOSED) and a new one runs on to its
+    former end (OPENED); all others stay UNCHANGED. The stored place in the tree
+    is derived and not compared. A version that starts at ``at`` or later isn't
+    changed, so the same changes applied again leave the table as it is.
+    """
+    when = F.lit(at).cast("timestamp_ntz")
+    values = [c for c in versions.columns if c not in ("cost_center_id", "valid_from", "valid_to", "is_current", "change")]
+    new = changes.select("cost_center_id", F.struct(*values).alias("_new"))
+    compared = [c for c in values if c not in ("hierarchy_path", "hierarchy_level")]
+    same = F.struct(*compared).eqNullSafe(F.struct(*[F.col("_new")[c].alias(c) for c in compared]))
+    takes = F.col("is_current") & (F.col("valid_from") < when) & (when < F.col("valid_to")) & F.col("_new").isNotNull() & ~same
+    marked = versions.drop("change").join(new, "cost_center_id", "left").withColumn("_takes", F.coalesce(takes, F.lit(False)))
+    row = {c: F.col(c) for c in ("cost_center_id", "valid_from", "valid_to", *values, "is_current")}
+
+    def version(change: str, **different) -> F.Column:
+        return F.struct(*[c.alias(n) for n, c in (row | different | {"change": F.lit(change)}).items()])
+
+    opened = version("OPENED", valid_from=when, **{c: F.col("_new")[c] for c in values})
+    both = F.array(version("CLOSED", valid_to=when, is_current=F.lit(False)), opened)
+    return marked.select(F.explode(F.when(F.col("_takes"), both).otherwise(F.array(version("UNCHANGED")))).alias("v")).select("v.*")
+
+
+def past_state(versions: DataFrame, at: dt.datetime) -> DataFrame:
+    """The versions in force at ``at``, as changes that bring them back."""
+    when = F.lit(at).cast("timestamp_ntz")
+    return versions.filter((F.col("valid_from") <= when) & (when < F.col("valid_to")))

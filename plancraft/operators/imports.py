@@ -50,7 +50,9 @@ def stage_import_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     Text is trimmed and empty becomes NULL. Years and months must be an
     optional sign and digits; amounts an optional '-' and digits with at most
-    four decimals that fit decimal(19,4). Anything else is NULL.
+    four decimals that fit decimal(19,4). Anything else is NULL. Table ids that a
+    delivery supplies (``gl_account_id``, ``cost_center_id``, ``fiscal_period_id``)
+    are kept as ``given_<name>``.
     """
     dedup = raw.dropDuplicates(["batch_id", "line_no"])
     cols = [
@@ -64,6 +66,7 @@ def stage_import_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         parse_amount_text("adjusted_amount").alias("adjusted_amount"),
         clean_text("spread_method_code").alias("spread_method_code"),
         clean_text("notes").alias("notes"),
+        *[F.col(c).cast("bigint").alias(f"given_{c}") for c in CELL if c in raw.columns],
     ]
     if keep_raw:
         cols += [clean_text(c).alias(f"raw_{c}") for c in ("fiscal_year", "fiscal_month", "original_amount", "adjusted_amount")]
@@ -104,18 +107,32 @@ def _dim_keys(accounts: DataFrame, cost_centers: DataFrame, periods: DataFrame):
     return acc, cc, per
 
 
+def _prefer_given(rows: DataFrame, table: DataFrame, key: str, source: str, flag: str) -> DataFrame:
+    """Rows with a supplied id take it, and its flag, whatever their code resolves to; an unknown id counts as missing."""
+    given = f"given_{key}"
+    if given not in rows.columns:
+        return rows
+    known = broadcast_if_small(table.select(F.col(key).alias(given), F.col(key).alias("_id"), F.col(source).alias("_value")))
+    supplied = F.col(given).isNotNull()
+    chosen = {key: F.when(supplied, F.col("_id")).otherwise(F.col(key)), flag: F.when(supplied, F.col("_value")).otherwise(F.col(flag))}
+    return rows.join(known, given, "left").withColumns(chosen).drop(given, "_id", "_value")
+
+
 def resolve_keys(staged: DataFrame, accounts: DataFrame, cost_centers: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add account, cost-center and period ids (exact, case-sensitive matches) plus their flags."""
+    """Add account, cost-center and period ids plus their flags: supplied ids first, else exact, case-sensitive matches."""
     acc, cc, per = _dim_keys(accounts, cost_centers, periods)
     # Rows without a code find nothing; keys of their own keep them from meeting in one task.
     code = F.coalesce("cost_center_code", F.concat(F.lit("\0"), F.hash("batch_id", "line_no").cast("string")))
-    return (
+    rows = (
         staged.join(acc, "account_number", "left")
         .withColumn("_code", code)
         .join(cc.withColumnRenamed("cost_center_code", "_code"), "_code", "left")
         .drop("_code")
         .join(per, ["fiscal_year", "fiscal_month"], "left")
     )
+    rows = _prefer_given(rows, accounts, "gl_account_id", "is_budgetable", "_budgetable")
+    rows = _prefer_given(rows, cost_centers, "cost_center_id", "is_active", "_cc_active")
+    return _prefer_given(rows, periods, "fiscal_period_id", "is_closed", "_closed")
 
 
 def resolve_import_keys(raw: DataFrame, accounts: DataFrame, cost_centers: DataFrame, periods: DataFrame) -> DataFrame:

@@ -336,3 +336,43 @@ def unchanged_lines_between_versions(headers: DataFrame, lines: DataFrame) -> Da
         "base_budget_header_id",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("unchanged", "changed", "added", "removed")],
     )
+
+
+def account_closure(accounts: DataFrame) -> DataFrame:
+    """(gl_account_id, ancestor_id) for every account and all accounts above it, itself included, each pair once.
+
+    Pairs are joined with themselves until none is new, so parents that form a
+    ring all hold one another. The chart of accounts has a fixed size.
+    """
+    own = accounts.select("gl_account_id", F.col("gl_account_id").alias("ancestor_id"))
+    up = accounts.select("gl_account_id", F.col("parent_account_id").alias("ancestor_id"))
+    known = accounts.select(F.col("gl_account_id").alias("ancestor_id"))
+    pairs, n = cut_lineage(own.unionByName(up.join(known, "ancestor_id", "left_semi")).distinct()), 0
+    while (size := pairs.count()) > n:
+        n = size
+        above = pairs.select(F.col("gl_account_id").alias("ancestor_id"), F.col("ancestor_id").alias("_top"))
+        pairs = cut_lineage(pairs.join(above, "ancestor_id").select("gl_account_id", F.col("_top").alias("ancestor_id")).distinct())
+    return pairs
+
+
+def trial_balance(lines: DataFrame, journals: DataFrame, journal_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Budget amounts and posted journal amounts per budget, period and account, accounts below included.
+
+    Lines are summed per account first; only these sums meet the accounts above.
+    """
+    cell = ["budget_header_id", "fiscal_period_id", "gl_account_id"]
+    zero = F.lit(0).cast("decimal(19,4)")
+    budget = lines.groupBy(*cell).agg(money_sum(final_amount()).alias("budget_amount"))
+    budget = budget.withColumns({"debit_amount": zero, "credit_amount": zero})
+    posted = journals.filter(F.col("status_code") == "POSTED").select("journal_id", "budget_header_id", "fiscal_period_id")
+    booked = journal_lines.join(posted, "journal_id").groupBy(*cell).agg(
+        money_sum("debit_amount").alias("debit_amount"), money_sum("credit_amount").alias("credit_amount")
+    )
+    figures = ["budget_amount", "debit_amount", "credit_amount"]
+    rows = budget.unionByName(booked.withColumn("budget_amount", zero)).join(F.broadcast(account_closure(accounts)), "gl_account_id")
+    totals = rows.groupBy("budget_header_id", "fiscal_period_id", F.col("ancestor_id").alias("gl_account_id")).agg(
+        *[money_sum0(c).alias(c) for c in figures]
+    )
+    return totals.join(F.broadcast(accounts.select("gl_account_id", "account_number")), "gl_account_id").select(
+        *cell, "account_number", *figures, (F.col("debit_amount") - F.col("credit_amount")).cast("decimal(19,4)").alias("net_journal_amount")
+    )

@@ -142,3 +142,19 @@ def import_budgets(
         "report",
     )
     return ImportRun(verdicts, inserted, updated, refused, quarantine, summary, errors, sample, report)
+
+
+def import_corrections(tables: PlanningTables, first: ImportRun, corrections: DataFrame, out_dir: str, run: Run) -> ImportRun:
+    """Import delivered rows again with corrected keys, after the ``first`` load of their batches.
+
+    ``corrections`` (batch_id, line_no and any of gl_account_id, cost_center_id,
+    fiscal_period_id) names the rows and the ids that win over their codes; all
+    other fields come from the delivered row. The corrected rows of a batch are
+    judged as one new delivery of it, against the budgets as the first load left
+    them, and written like any import.
+    """
+    rows = tables.budget_import.dropDuplicates(["batch_id", "line_no"]).join(corrections, ["batch_id", "line_no"])
+    lines = tables.budget_line_item
+    kept = lines.join(first.updated.select("budget_line_item_id"), "budget_line_item_id", "left_anti").select(*lines.columns)
+    loaded = kept.unionByName(first.updated).unionByName(first.inserted)
+    return import_budgets(tables.replace(budget_line_item=loaded), out_dir, run, raw=rows)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,5 +73,8 @@ def version_cost_centers(tables: PlanningTables, out_dir: str) -> DataFrame:
     return save(H.version_cost_centers(tables.cost_center, tables.cost_center_history), out_dir, "cost_center_versions", ["is_current"])
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def restore_cost_centers(tables: PlanningTables, out_dir: str, restore_at: dt.datetime, change_time: dt.datetime) -> DataFrame:
+    """Write the version table after all cost centers that existed at ``restore_at`` went back to their values of then."""
+    columns = tables.cost_center.columns
+    versions = H.version_cost_centers(tables.cost_center, tables.cost_center_history, columns)
+    return save(H.apply_changes(versions, H.past_state(versions, restore_at), change_time), out_dir, "cost_center_versions")

@@ -203,7 +203,7 @@ def stage_query(spark: SparkSession, url: str, query: str, properties: dict[str,
 def stage_frame(rows: DataFrame, batch_id: str = "FRAME") -> DataFrame:
     """Staging rows from a DataFrame that already carries table ids (gl_account_id, cost_center_id, fiscal_period_id).
 
-    Ids it carries win over codes resolved later; a ``line_no`` column, when
+    Given to an import as its raw rows, these ids win over the codes; a ``line_no`` column, when
     present, keeps the caller's row order, otherwise rows are numbered by their ids.
     """
     cols = set(rows.columns)

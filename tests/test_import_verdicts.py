@@ -8,6 +8,8 @@ from decimal import Decimal, InvalidOperation
 import pytest
 
 from plancraft import jobs
+from plancraft.plans.imports import import_budgets, import_corrections
+from plancraft.plans.run import Run
 from plancraft.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -41,7 +43,8 @@ def _amount(v):
     return d if abs(d) < Decimal(10) ** 15 else None
 
 
-def simulate(t):
+def simulate(t, again=None, given=None):
+    """Verdicts and findings of all batches; then, if asked, of the rows ``again`` with the cost centers ``given`` by id."""
     accounts = {r["account_number"]: r for r in t.gl_account.collect()}
     centers = {r["cost_center_code"]: r for r in t.cost_center.collect()}
     periods = {(r["fiscal_year"], r["fiscal_month"]): r for r in t.fiscal_period.collect()}
@@ -51,6 +54,15 @@ def simulate(t):
     rows = {}
     for r in t.budget_import.collect():
         rows.setdefault((r["batch_id"], r["line_no"]), r)
+    first = load(t, rows, {}, accounts, centers, periods, cells)
+    if again is None:
+        return first
+    chosen = again(first[0])
+    return load(t, {k: rows[k] for k in chosen}, {k: given(k) for k in chosen}, accounts, centers, periods, cells)
+
+
+def load(t, rows, given, accounts, centers, periods, cells):
+    center_ids = {r["cost_center_id"]: r for r in centers.values()}
     by_batch = {}
     for (b, ln), r in rows.items():
         by_batch.setdefault(b, []).append(r)
@@ -63,7 +75,8 @@ def simulate(t):
         seen, inserted = set(), []
         for r in sorted(by_batch.get(batch["batch_id"], []), key=lambda r: r["line_no"]):
             acc = accounts.get(_clean(r["account_number"]))
-            cc = centers.get(_clean(r["cost_center_code"]))
+            key = (r["batch_id"], r["line_no"])
+            cc = center_ids.get(given[key]) if key in given else centers.get(_clean(r["cost_center_code"]))
             per = periods.get((_int(r["fiscal_year"]), _int(r["fiscal_month"])))
             amount = _amount(r["original_amount"])
             resolved = acc is not None and cc is not None and per is not None
@@ -129,3 +142,23 @@ def test_error_summary_counts_findings(spark):
         expected[(batch, code)] = (n + 1, "ERROR" if sev == "ERROR" else worst)
     got = {(r["batch_id"], r["error_code"]): (r["finding_count"], r["max_severity"]) for r in jobs.import_error_summary(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_corrected_rows_are_judged_after_the_first_load(spark, scratch_dir, scale):
+    t = load_tables(spark, data_dir(scale))
+    first = import_budgets(t, f"{scratch_dir}/first", Run("first-import"))
+    wrong = first.verdicts.filter("action = 'REJECTED' and (error_codes like '%MISSING_COSTCENTER%' or error_codes like '%INACTIVE_CC%')")
+    # Every fifth line gets an id that names no cost center, although its code may resolve.
+    corrections = wrong.selectExpr("batch_id", "line_no", "if(line_no % 5 = 0, -7, 2) as cost_center_id")
+    again = import_corrections(t, first, corrections, f"{scratch_dir}/second", Run("second-import"))
+
+    def chosen(verdicts):
+        return [k for k, (_, action, codes) in verdicts.items() if action == "REJECTED" and re.search("MISSING_COSTCENTER|INACTIVE_CC", codes or "")]
+
+    expected, _ = simulate(t, chosen, lambda key: -7 if key[1] % 5 == 0 else 2)
+    got = {(r["batch_id"], r["line_no"]): (r["is_valid"], r["action"], r["error_codes"]) for r in again.verdicts.collect()}
+    assert expected and got == expected
+    assert {r["cost_center_id"] for r in again.verdicts.select("cost_center_id").distinct().collect()} <= {2, None}
+    assert again.inserted.join(first.inserted, "budget_line_item_id").isEmpty()
+    assert again.quarantine.count() == sum(action == "REJECTED" for _, action, _ in expected.values())
