@@ -34,6 +34,7 @@ from plancraft.plans.run import Run
 from plancraft.session import scratch_path
 from plancraft.sources.tables import PlanningTables, load_tables, stream_path
 from plancraft.sources.tables import table_counts as _table_counts
+from plancraft.sql_surface import SUBTREE_SHARES
 from plancraft.sql_surface import register_sql_surface as _register
 from plancraft.streaming import imports as import_stream
 from plancraft.streaming import summary as summary_stream
@@ -317,6 +318,10 @@ def forecast_seasonal(spark, root):
     return FC.forecast_seasonal(_history(t), t.fiscal_period)
 
 
+def forecast_backtest(spark, root):
+    return FC.forecast_backtest(_history(_t(spark, root)))
+
+
 def rolling_forecast(spark, root):
     return forecast_plan.rolling_forecast(_t(spark, root), _out(spark, "rolling_forecast"), _run(root, "forecast")).forecast
 
@@ -469,3 +474,9 @@ def register_sql_surface(spark, root):
         "LATERAL budget_variance(h.budget_header_id, h.base_budget_header_id, 100) v "
         "LEFT JOIN cost_center_paths p ON p.cost_center_id = v.cost_center_id"
     )
+
+
+def subtree_driver_shares(spark, root):
+    """Through SQL alone: each cost center below the group root with its share of its parent's drivers over all budgets."""
+    _register(spark, _t(spark, root))
+    return spark.sql(SUBTREE_SHARES)
