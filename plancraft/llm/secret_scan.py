@@ -41,7 +41,7 @@ CLASSES = (
 _DATE = r"\d{4}-\d\d-\d\d(?:[T_-]?\d[\d_-]*Z?|T)?"
 #: Strings that look random but are no secrets: plain numbers, words and joined words, UUIDs, dates, placeholders.
 ALLOWED = re.compile(
-    r"[0-9_=/+-]+|[A-Za-z][a-z]*(?:[-_/][A-Za-z]?[a-z]*)*|[A-Z]+(?:[-_/][A-Z]*)*"
+    r"[0-9_=/+-]+|[A-Za-z][a-z]*(?:[-_/](?:[A-Za-z][a-z]*)?)*|[A-Z]+(?:[-_/][A-Z]*)*"
     rf"|[0-9a-fA-F]{{8}}-(?:[0-9a-fA-F]{{4}}-){{3}}[0-9a-fA-F]{{12}}|{_DATE}"
     r"|(?i:.*(?:example|sample|placeholder|changeme|xxxx|abcdefgh|12345678).*)"
 )

@@ -60,7 +60,7 @@ _FULL = re.compile(rf"\b({'|'.join(_GENDER)})\ ({_CAPITALIZED})")
 # Words that a person's name follows, whatever the name is.
 _INTRODUCED = re.compile(
     r"\b(?:(?:[Mm]y|[Hh]is|[Hh]er) name is|[Nn]amed|(?:[Mm]ein|[Ss]ein|[Ii]hr) Name ist|heiße|heißt|m['’]appelle|s['’]appelle|[Mm]e llamo|[Ss]e llama|nombre es|зовут"
-    r"|Dr\.?|Prof\.?|Professor|Doctor|Doktor|Dear|Lieber?|Chère?|Querid[oa]|wife|husband|son|daughter|brother|sister|mother|father|friend|colleague)"
+    r"|Dr\.?|Prof\.?|Professor|Doctor|Doktor|Dear|Lieber?|Cher|Chère|Querid[oa]|wife|husband|son|daughter|brother|sister|mother|father|friend|colleague)"
     rf"\ (?!(?:Sir|Madam|All|Team|Customers?|Colleagues|Friends|Kollegen|Freunde|The|Dr|Prof|{'|'.join(TITLES)})\b)(?:({_CAPITALIZED})\ )?({_CAPITALIZED})"
 )
 _INTRODUCTIONS = frozenset(
@@ -79,7 +79,11 @@ def _script(name: str) -> str:
 
 
 def _person(m: re.Match, first: int, last: int, gender: str = "", alone: str = "last") -> Iterator[tuple[int, int, str]]:
-    """The names in two groups of a match; one that stands alone is of the part ``alone``, unless it is a listed first name."""
+    """The names in two groups of a match; one that stands alone is of the part ``alone``, unless it is a listed first name.
+
+    Latin surnames are the same for women and men, so a title before one doesn't
+    make it another name.
+    """
     given = m[first] or m[last]
     if given in _GENDER:
         gender = gender or _GENDER[given].split()[0]
@@ -90,7 +94,8 @@ def _person(m: re.Match, first: int, last: int, gender: str = "", alone: str = "
     part = "last" if m[first] or m[last] not in _GENDER else "first"
     if not m[first] and part == "last":
         part = alone
-    yield m.start(last), m.end(last), f"{part} {gender} {_script(m[last])}"
+    script = _script(m[last])
+    yield m.start(last), m.end(last), f"{part} {'any' if (part, script) == ('last', 'latin') else gender} {script}"
 
 
 def _people(text: str) -> Iterator[tuple[int, int, str]]:
@@ -123,7 +128,7 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
     names: dict[str, str] = {}
     for start, end, kind in _people(text):
         name = text[start:end]
-        if name not in names or " any " in names[name]:
+        if names.get(name, "first any").startswith("first any"):
             names[name] = kind
     if names:
         mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b")
