@@ -1,8 +1,8 @@
 """A consolidation summary kept current while budget lines arrive and change.
 
 The line stream is keyed by ``budget_line_item_id``. A stateful operator
-(``applyInPandasWithState``) remembers each line's last cell and amounts and
-turns every new version into signed deltas: the old version's contribution
+(``applyInPandasWithState``) remembers each line's last cell, amounts and time
+and turns every newer version into signed deltas: the old version's contribution
 taken out of its group, the new one added to its group. Each micro-batch's
 deltas are written under ``deltas/epoch=<id>`` (overwritten on replay), so with
 the stream checkpoint every version is counted exactly once, across restarts.
@@ -38,24 +38,30 @@ DELTA_SCHEMA = (
 )
 STATE_SCHEMA = (
     "budget_header_id bigint, gl_account_id bigint, cost_center_id bigint, fiscal_period_id bigint, "
-    "original_amount decimal(19,4), adjusted_amount decimal(19,4)"
+    "original_amount decimal(19,4), adjusted_amount decimal(19,4), modified timestamp"
 )
 
 
 def _line_versions(key, frames, state):
-    """Signed deltas for the new versions of one line, oldest first; the state holds its last version."""
+    """Signed deltas for the new versions of one line, oldest first; the state holds its last version.
+
+    Last means last modified, whatever the order of arrival; of equal times the later arrival counts.
+    """
     previous = state.get if state.exists else None
     out = []
     for pdf in frames:
         for row in pdf.sort_values("last_modified_date_time", kind="stable").itertuples(index=False):
+            modified = row.last_modified_date_time
             if previous is not None:
+                if modified < previous[6]:
+                    continue
                 out.append((*previous[:4], -previous[4], -previous[5], -1))
             current = (
                 row.budget_header_id, row.gl_account_id, row.cost_center_id, row.fiscal_period_id,
                 row.original_amount, row.adjusted_amount,
             )
             out.append((*current, 1))
-            previous = current
+            previous = (*current, modified)
     if previous is not None:
         state.update(previous)
     if out:
@@ -72,7 +78,7 @@ def line_deltas(lines: DataFrame) -> DataFrame:
         "budget_line_item_id", *GROUP,
         F.coalesce("original_amount", F.lit(0)).cast("decimal(19,4)").alias("original_amount"),
         F.coalesce("adjusted_amount", F.lit(0)).cast("decimal(19,4)").alias("adjusted_amount"),
-        "last_modified_date_time",
+        F.col("last_modified_date_time").cast("timestamp").alias("last_modified_date_time"),
     )
     return keyed.groupBy("budget_line_item_id").applyInPandasWithState(
         _line_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

@@ -86,6 +86,9 @@ def test_summary_stream_replaces_line_versions(spark, scratch_dir):
     # After compaction the line moves once more; the snapshot plus the new delta give the result.
     deliver([_line(3, 10, 101, 1000, 5, "7.0000", "0", 2)], "part3")
     summary_stream.run_summary_stream(spark, source + "/*", out)
+    # A version older than the current one arrives late and changes nothing.
+    deliver([_line(3, 10, 103, 1000, 5, "9.0000", "0", 1)], "part4")
+    summary_stream.run_summary_stream(spark, source + "/*", out)
     got = {tuple(r[:4]): (r["final_amount"], r["line_count"]) for r in summary_stream.summary(spark, out).collect()}
     assert got == {
         (10, 100, 1000, 5): (Decimal("18.0000"), 2),
