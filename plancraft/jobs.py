@@ -34,7 +34,7 @@ from plancraft.plans.run import Run
 from plancraft.session import scratch_path
 from plancraft.sources.tables import PlanningTables, load_tables, stream_path
 from plancraft.sources.tables import table_counts as _table_counts
-from plancraft.sql_surface import SUBTREE_SHARES
+from plancraft.sql_surface import SUBTREE_SHARES, keep_driver_totals
 from plancraft.sql_surface import register_sql_surface as _register
 from plancraft.streaming import imports as import_stream
 from plancraft.streaming import summary as summary_stream
@@ -479,4 +479,5 @@ def register_sql_surface(spark, root):
 def subtree_driver_shares(spark, root):
     """Through SQL alone: each cost center below the group root with its share of its parent's drivers over all budgets."""
     _register(spark, _t(spark, root))
+    keep_driver_totals(spark)
     return spark.sql(SUBTREE_SHARES)

@@ -26,6 +26,7 @@ from plancraft.operators import allocation as A
 from plancraft.operators import hierarchy as H
 from plancraft.operators import reporting as R
 from plancraft.schemas import PLANNING_TABLES
+from plancraft.session import cut_lineage
 from plancraft.sources.tables import PlanningTables
 
 VARIANCE_FUNCTION = """
@@ -144,6 +145,16 @@ RETURN SELECT max(path) FROM cost_center_paths WHERE cost_center_id = id
 """
 
 
+def keep_driver_totals(spark: SparkSession) -> None:
+    """Compute the totals behind ``allocation_factor`` once, for queries that call it for many pairs.
+
+    Otherwise every call in a query sums the budget lines again. Lines that
+    arrive later count only after the surface is registered anew.
+    """
+    for name in ("driver_totals", "family_driver_totals"):
+        cut_lineage(spark.sql(DRIVER_VIEWS[name])).createOrReplaceTempView(name)
+
+
 def register_sql_surface(spark: SparkSession, tables: PlanningTables) -> list[str]:
     """Register tables, views and functions in the session; returns the registered names."""
     for name in PLANNING_TABLES:
