@@ -1,8 +1,8 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers each read one aspect of a clause: insulting words, threats,
-the person addressed, negation and reported speech. Their composition walks a
-clause once and puts each insult or threat into one of five patterns. What the
+Five transducers each handle one aspect of a clause: negation, reported speech,
+the person addressed, insults and threats. Composed, they are one automaton
+that puts each insult or threat of a clause into one of five patterns. What the
 patterns weigh, and which further words insult, is learned from labelled texts.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from plancraft.llm.texts import stored
+from plancraft.llm.transducers import Arc, compose, walks, with_copies
 
-# Words of each transducer in English, German, French and Spanish.
+# Words of each kind in English, German, French and Spanish.
 INSULTS = frozenset(
     "idiot idiots stupid moron morons loser losers scum pathetic worthless clown disgusting trash dumb imbecile "
     "idiotisch dumm trottel abschaum versager idiota imbécil estúpido basura idiote stupide imbécile ordure".split()
@@ -45,6 +47,7 @@ TRAINING_TEXTS = 20_000
 #: A learned insult occurs in this many toxic texts at least, and in this share of its texts.
 MIN_TOXIC_TEXTS = 5
 MIN_TOXIC_SHARE = 0.9
+#: Learned insults kept at most, those in the most toxic texts first; a bound on the model's size.
 MAX_LEARNED_WORDS = 200
 
 _CLAUSE = re.compile(r"[^.!?;:\n]+")
@@ -56,34 +59,77 @@ class Model(NamedTuple):
     weights: tuple[float, ...]
 
 
-def read_clause(words: Iterable[str], insults: frozenset[str]) -> list[int]:
-    """Walks one clause and returns how often each of ``PATTERNS`` is matched.
+#: What the words of a clause are read as, and what the transducers pass on to each other.
+SYMBOLS = ("other", "insult", "threat", "person", "not", "says", "denied", "insult to person", "threat to person")
+NOTHING = (0,) * len(PATTERNS)
+
+
+def _counts(pattern: str) -> tuple[int, ...]:
+    return tuple(int(p == pattern) for p in PATTERNS)
+
+
+#: A negation denies the next insult or threat.
+NEGATION = with_copies(
+    ["plain"],
+    ["plain", "negated"],
+    {
+        ("plain", "not"): Arc("negated", "other", NOTHING),
+        ("negated", "not"): Arc("negated", "other", NOTHING),
+        ("negated", "insult"): Arc("plain", "denied", NOTHING),
+        ("negated", "threat"): Arc("plain", "denied", NOTHING),
+    },
+    SYMBOLS,
+    NOTHING,
+)
+#: What follows a reporting verb is someone else's, denied or not.
+REPORTED_SPEECH = with_copies(
+    ["own"],
+    ["own", "reported"],
+    {
+        ("own", "says"): Arc("reported", "other", NOTHING),
+        ("own", "denied"): Arc("own", "other", _counts("negated")),
+        ("reported", "says"): Arc("reported", "other", NOTHING),
+        ("reported", "insult"): Arc("reported", "other", _counts("reported")),
+        ("reported", "threat"): Arc("reported", "other", _counts("reported")),
+        ("reported", "denied"): Arc("reported", "other", _counts("reported")),
+    },
+    SYMBOLS,
+    NOTHING,
+)
+#: A person may stand anywhere in the clause, so the walk starts with a guess: nobody, or somebody still to come.
+TARGET = with_copies(
+    ["nobody", "to come"],
+    ["nobody", "present"],
+    {
+        ("nobody", "person"): None,
+        ("to come", "person"): Arc("present", "other", NOTHING),
+        ("present", "person"): Arc("present", "other", NOTHING),
+        **{(state, kind): Arc(state, f"{kind} to person", NOTHING) for state in ("to come", "present") for kind in ("insult", "threat")},
+    },
+    SYMBOLS,
+    NOTHING,
+)
+INSULT = with_copies(
+    ["any"],
+    ["any"],
+    {("any", "insult"): Arc("any", "other", _counts("insult")), ("any", "insult to person"): Arc("any", "other", _counts("targeted insult"))},
+    SYMBOLS,
+    NOTHING,
+)
+#: A threat against nobody weighs nothing.
+THREAT = with_copies(["any"], ["any"], {("any", "threat to person"): Arc("any", "other", _counts("threat"))}, SYMBOLS, NOTHING)
+
+PARTS = (NEGATION, REPORTED_SPEECH, TARGET, INSULT, THREAT)
+GRAMMAR = reduce(compose, PARTS)
+
+_KINDS = {word: kind for kind, words in (("person", TARGETS), ("says", REPORTS), ("not", NEGATIONS), ("threat", THREATS)) for word in words}
 
-    States: whether a negation or a reporting verb stands before the word, and
-    whether a person is addressed. An insult counts as targeted wherever the
-    person stands in the clause; a threat counts only with one.
-    """
-    negated = reported = targeted = False
-    direct = threats = denied = quoted = 0
-    for word in words:
-        insult, threat = word in insults, word in THREATS
-        if insult or threat:
-            if reported:
-                quoted += 1
-            elif negated:
-                denied += 1
-            elif insult:
-                direct += 1
-            else:
-                threats += 1
-            negated = False
-        elif word in NEGATIONS:
-            negated = True
-        elif word in REPORTS:
-            reported = True
-        elif word in TARGETS:
-            targeted = True
-    return [0 if targeted else direct, direct if targeted else 0, threats if targeted else 0, denied, quoted]
+
+def read_clause(words: Iterable[str], insults: frozenset[str]) -> list[int]:
+    """How often each of ``PATTERNS`` occurs in a clause, by the one walk that the grammar accepts."""
+    symbols = ["insult" if word in insults else _KINDS.get(word, "other") for word in words]
+    ((_, counts),) = walks(GRAMMAR, symbols, NOTHING)
+    return list(counts)
 
 
 def pattern_counts(text: str, insults: frozenset[str]) -> list[int]:
@@ -115,8 +161,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def learned_insults(texts: DataFrame) -> frozenset[str]:
-    """Words found almost only in toxic ones of ``texts`` (text, toxic), at most ``MAX_LEARNED_WORDS``."""
+def learned_insults(texts: DataFrame, max_words: int = MAX_LEARNED_WORDS) -> frozenset[str]:
+    """Words found almost only in toxic ones of ``texts`` (text, toxic), at most ``max_words``."""
     words = texts.select(
         "toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0))).alias("word")
     )
@@ -126,22 +172,25 @@ def learned_insults(texts: DataFrame) -> frozenset[str]:
         .agg(toxic.alias("n"), F.count(F.lit(1)).alias("of"))
         .filter((F.col("n") >= MIN_TOXIC_TEXTS) & (F.col("n") >= MIN_TOXIC_SHARE * F.col("of")))
         .orderBy(F.desc("n"), "word")
-        .limit(MAX_LEARNED_WORDS)
+        .limit(max_words)
     )
     return frozenset(r["word"] for r in best.collect())
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> Model:
-    """Learns from at most ``max_texts`` labelled rows that are not held out, each text once."""
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS, max_words: int = MAX_LEARNED_WORDS) -> Model:
+    """Learns from at most ``max_texts`` labelled rows that are not held out, and at most ``max_words`` insults.
+
+    Each text counts once; where copies of it have different labels, it is toxic.
+    """
     known = labels.filter("toxic is not null and doc_id is not null").filter(~held_out(F.col("doc_id")))
     sample = known.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_texts)
     texts = stored(
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").filter("text is not null").dropDuplicates(["text"]),
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").filter("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic")),
         "toxicity_training",
     )
     if texts.select("toxic").distinct().count() < 2:
         return Model(INSULTS, PRIOR)
-    insults = INSULTS | learned_insults(texts)
+    insults = INSULTS | learned_insults(texts, max_words)
     rows = stored(texts.select(F.col("toxic").cast("double").alias("label"), pattern_features(F.col("text"), insults).alias("f")), "toxicity_features")
     fitted = LogisticRegression(regParam=1e-4, standardization=False).fit(rows.select("label", array_to_vector("f").alias("features")))
     return Model(insults, (float(fitted.intercept), *map(float, fitted.coefficients)))
