@@ -2,11 +2,12 @@
 
 ``row_number()`` over ``Window.partitionBy(budget)`` puts every line of a budget
 in one task, which breaks on a budget holding a large share of the data.
-Instead the rows are range-partitioned on (group, order): each task numbers
-its slice, a small table of slice counts gives each slice its offset inside
-the group, and the offset is added back. Range bounds come from sampling, which
-can differ between two evaluations of the same input, so the numbered slices
-are checkpointed once and both the counts and the final join read that copy.
+Instead the rows are range-partitioned on (group, order) and sorted inside each
+partition, so a row's place in its partition already numbers it: no second
+shuffle. A small table, one row per group and partition that it reaches into,
+turns places into numbers. Range bounds come from sampling, which can differ
+between two evaluations of the same input, so the sorted rows are checkpointed
+once and both the table and the final join read that copy.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.session import cut_lineage
 
+#: ``monotonically_increasing_id`` holds the partition above these bits and the place in it below.
+_PLACE_BITS = 33
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -34,24 +39,32 @@ def number_rows(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group in ``order`` (which must be a total order)."""
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    slices = [num_partitions] if num_partitions else []
-    ranged = df.repartitionByRange(*slices, *[F.col(b) for b in by], *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = cut_lineage(
-        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order_cols)))
-    )
-    counts = local.groupBy("_pid", *by).agg(F.max("_local").alias("_cnt"))
+    local = _placed(df, [*[F.col(b) for b in by], *[F.col(o) if isinstance(o, str) else o for o in order]], num_partitions)
+    parts = local.groupBy("_pid", *by).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     prior = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *by, F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
-    out = _null_safe_join(local, F.broadcast(offsets), ["_pid", *by])
-    return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_pid", "_local", "_off")
+    shifts = parts.select("_pid", *by, (F.coalesce(F.sum("_cnt").over(prior), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # Written once, so that checking its size doesn't read all rows again.
+    out = _null_safe_join(local, broadcast_if_small(cut_lineage(shifts)), ["_pid", *by])
+    return out.withColumn(name, (F.col("_place") + F.col("_shift")).cast("bigint")).drop("_pid", "_place", "_shift")
+
+
+def _placed(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all its partitions, with each row's partition ``_pid`` and place in it ``_place`` (from 0)."""
+    slices = [num_partitions] if num_partitions else []
+    at = df.repartitionByRange(*slices, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = at.withColumn("_pid", F.shiftright("_at", _PLACE_BITS).cast("int")).withColumn("_place", F.col("_at").bitwiseAND(2**_PLACE_BITS - 1))
+    return cut_lineage(placed.drop("_at"))
 
 
 def assign_ids(df: DataFrame, order: list[Column | str], start: Column | int, name: str) -> DataFrame:
     """Surrogate keys ``start + 1, start + 2, ...`` in ``order`` over the whole DataFrame."""
-    numbered = number_rows(df.withColumn("_all", F.lit(0)), ["_all"], order, "_seq").drop("_all")
+    placed = _placed(df, [F.col(o) if isinstance(o, str) else o for o in order])
+    # One row per partition, so it may always be broadcast.
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifted = placed.join(F.broadcast(counts.select("_pid", before.alias("_before"))), "_pid")
     base = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn(name, (base + F.col("_seq")).cast("bigint")).drop("_seq")
+    return shifted.withColumn(name, (base + F.col("_before") + F.col("_place") + 1).cast("bigint")).drop("_pid", "_place", "_before")
 
 
 def top_n_per_group(df: DataFrame, by: list[str], order: list[Column | str], n: int, name: str = "rank") -> DataFrame:
