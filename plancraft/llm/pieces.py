@@ -46,8 +46,8 @@ _SPACED_WORD = f"{SPACE}+[^{SPACE}]*"
 _SPACED_WORDS = re.compile(_SPACED_WORD)
 #: Letters and signs apart, digits one by one: for models none of whose pieces mixes them.
 _UNMIXED_WORD = rf"{SPACE}*\p{{L}}+|{SPACE}*[^{SPACE}\p{{L}}\p{{Nd}}]+|{SPACE}+|\p{{Nd}}"
-#: Set in a word's boundaries once no merge is left.
-_DONE = -(2**63)
+#: Characters by which a substring is first held against the pieces.
+OPENING = 3
 
 
 class PieceModel(NamedTuple):
@@ -115,6 +115,12 @@ def _byte_ids(char: Column, first_byte: int) -> Column:
     )
 
 
+def _openings(table: DataFrame) -> DataFrame:
+    """The first characters of the pieces, with the lengths of the pieces that begin so."""
+    long = table.filter(F.length("piece") >= OPENING)
+    return long.groupBy(F.left("piece", F.lit(OPENING)).alias("opening")).agg(F.collect_set(F.length("piece")).alias("sizes"))
+
+
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` (word, count) of up to ``MAX_LATTICE_CHARS`` characters with the ids of their pieces."""
     ranked = sorted(model.pieces, key=lambda p: -p[2])
@@ -123,7 +129,10 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     groups = 1 + words.count() // WORDS_PER_TASK
     # All rows of a word stay in its partition, so the lattice is grouped without another shuffle.
     starts = words.repartition(groups, "word").select("word", "count", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.col("n") - F.col("start")))).alias("size"))
+    # Longer substrings become rows only in lengths that some piece with their first characters has.
+    opened = starts.withColumn("opening", F.substr("word", F.col("start") + 1, F.lit(OPENING))).join(F.broadcast(_openings(table)), "opening", "left")
+    sizes = F.concat(F.sequence(F.lit(1), F.lit(OPENING - 1)), F.coalesce("sizes", F.array().cast("array<int>")))
+    spans = opened.select("word", "count", "n", "start", F.explode(sizes).alias("size")).filter("start + size <= n")
     found = spans.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size"))).join(F.broadcast(table), "piece", "left")
     # An edge is one number, which sorts by rank and start: rank, start (6 bits), size (6 bits), id + 1 (24 bits, 0 for no piece).
     edge = F.coalesce("rank", F.lit(0)) * 2**36 + F.col("start").cast("long") * 2**30 + F.col("size").cast("long") * 2**24 + F.coalesce(F.col("id") + 1, F.lit(0))
@@ -135,27 +144,23 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         ids = e.bitwiseAND(2**24 - 1)
         return F.struct(first.bitwiseOR(end).alias("ends"), (end - 2 * first).alias("inside"), start.alias("start"), ids.alias("id"))
 
-    def merged(cuts: Column, _: Column) -> Column:
-        """The boundaries after the best merge of two neighbours, or marked as done."""
-        possible = F.filter(
-            "longer", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
-        )
-        after = cuts.bitwiseAND(F.bitwise_not(F.get(possible, F.lit(0))["inside"]))
-        return F.when(cuts < 0, cuts).otherwise(F.coalesce(after, cuts.bitwiseOR(F.lit(_DONE))))
+    def merged(cuts: Column, e: Column) -> Column:
+        """The boundaries after the merge that makes this edge, where two neighbours allow it."""
+        possible = (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
+        return F.when(possible, cuts.bitwiseAND(F.bitwise_not(e["inside"]))).otherwise(cuts)
 
     def piece_ids(e: Column) -> Column:
-        char = F.substr("word", e["start"] + 1, F.lit(1))
-        return F.when(e["id"] == 0, _byte_ids(char, model.first_byte)).otherwise(F.array((e["id"] - 1).cast("int")))
+        char = F.substr("word", F.shiftright(e, 24).cast("int") + 1, F.lit(1))
+        return F.when(e.bitwiseAND(2**24 - 1) == 0, _byte_ids(char, model.first_byte)).otherwise(F.array((e.bitwiseAND(2**24 - 1) - 1).cast("int")))
 
-    lattice = matches.withColumn("edges", F.transform("edges", bits)).withColumn("longer", F.filter("edges", lambda e: e["inside"] != 0))
+    lattice = matches.withColumn("edges", F.transform("edges", bits))
     every = _bit(F.col("n") + 1) - 1
-    # With a second mention of "longer" the optimizer computes it once a word, not once a merge.
-    cuts = F.when(F.size("longer") == 0, every).otherwise(F.aggregate(F.sequence(F.lit(1), F.col("n")), every, merged))
+    cuts = F.aggregate(F.filter("edges", lambda e: e["inside"] != 0), every, merged)
     path = F.filter(
         "edges",
         lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inside"]) == 0),
     )
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
+    in_order = F.sort_array(F.transform(path, lambda e: F.shiftleft(e["start"].cast("long"), 24).bitwiseOR(e["id"])))
     return lattice.withColumn("cuts", cuts).select("word", "count", F.flatten(F.transform(in_order, piece_ids)).alias("ids"))
 
 
