@@ -17,7 +17,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -84,15 +84,25 @@ def _spaced(text: pa.StringScalar) -> list[str]:
     return _SPACED_WORDS.findall(SPACE + plain.replace(" ", SPACE)) if plain else []
 
 
+def _cutter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts what stands between spaces into words; most of it is letters only and stays whole."""
+    cut = regex.compile(pattern).findall
+    return lambda spaced: [spaced] if spaced.lstrip(SPACE).isalpha() else cut(spaced)
+
+
 class _Coded(dict):
     """The packed ids of what stands between spaces, put together from those of its words."""
 
     def __init__(self, pattern: str, common: dict[str, bytes]):
-        self.words, self.common, self.rare = regex.compile(pattern).findall, common, {}
+        self.words, self.common, self.rare = _cutter(pattern), common, {}
+
+    def text(self, spaced: list[str]) -> bytes:
+        common = self.common.get
+        return b"".join([common(s) or self[s] for s in spaced])
 
     def __missing__(self, spaced: str) -> bytes:
         common = self.common
-        coded = common.get(spaced) or self.rare.get(spaced)
+        coded = self.rare.get(spaced)
         if coded:
             return coded
         words = self.words(spaced)
@@ -104,6 +114,11 @@ class _Coded(dict):
         return coded
 
 
+def _ends(lengths: pa.Array) -> np.ndarray:
+    """Where things of these lengths begin and end, one after another; null has no length."""
+    return np.append(0, np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64))
+
+
 def _bit(at: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
@@ -180,7 +195,7 @@ def _counted_words(texts: DataFrame, pattern: str) -> DataFrame:
 
     def batch(seen: Counter) -> pa.RecordBatch:
         words: defaultdict[str, int] = defaultdict(int)
-        cut = regex.compile(pattern).findall
+        cut = _cutter(pattern)
         for spaced, count in seen.items():
             for word in cut(spaced):
                 words[word] += count
@@ -231,7 +246,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
 
     @arrow_udf(BinaryType())
     def packed(ids: pa.Array) -> pa.Array:
-        values, ends = ids.flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes(), np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+        values, ends = ids.flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes(), _ends(pc.list_value_length(ids))
         return pa.array([values[a:b] for a, b in itertools.pairwise((ends * kind.itemsize).tolist())], pa.binary())
 
     frequent = _most_frequent(words).select("word", packed("ids").alias("ids")).toArrow()
@@ -239,7 +254,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
 
     @arrow_udf(ArrayType(StringType()))
     def rare_words(texts: pa.Array) -> pa.Array:
-        cut, common, whole, rows = regex.compile(pattern).findall, known.value, set(), []
+        cut, common, whole, rows = _cutter(pattern), known.value, set(), []
         for t in texts:
             if len(whole) > COUNTED_AT_ONCE:
                 whole.clear()
@@ -257,7 +272,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", nam
         parts, ends, codes = [], [0], _Coded(pattern, known.value)
         for t, own, own_ids in zip(texts, rare.to_pylist(), ids.to_pylist(), strict=True):
             codes.rare = dict(zip(own or [], own_ids or [], strict=True))
-            coded = b"".join([codes[spaced] for spaced in _spaced(t)])
+            coded = codes.text(_spaced(t))
             parts.append(coded)
             ends.append(ends[-1] + len(coded) // kind.itemsize)
         values = pa.array(np.frombuffer(b"".join(parts), kind).astype(np.int32))
@@ -278,12 +293,11 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @arrow_udf(StringType())
     def decoded(lists: pa.Array) -> pa.Array:
-        table = pa.array(pieces, pa.binary())
-
-        def text(ids: pa.Array) -> str:
-            whole = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], table.take(ids)), b"")
-            return whole[0].as_py()[1:].decode(errors="replace")
-
-        return pa.array([text(i.values) if i.is_valid else None for i in lists], pa.string())
+        flat = pa.array(pieces, pa.binary()).take(lists.flatten())
+        # The pieces stand one after another, so a text is what lies between its first piece and the next text's.
+        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat), b"")[0].as_py()
+        ends = _ends(pc.binary_length(flat))[_ends(pc.list_value_length(lists))].tolist()
+        texts = [whole[a + 1 : b].decode(errors="replace") for a, b in itertools.pairwise(ends)]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decoded(ids)
