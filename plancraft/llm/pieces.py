@@ -61,13 +61,29 @@ class PieceModel(NamedTuple):
     word: str
 
 
+def _forms(piece: str, rank: dict[str, int]) -> bool:
+    """Whether merges tried once each, in the order of their scores, build this piece from its characters."""
+    n = len(piece)
+    cuts = set(range(n + 1))
+    spans = ((i, j) for i in range(n) for j in range(i + 2, n + 1) if piece[i:j] in rank)
+    for start, end in sorted(spans, key=lambda span: (rank[piece[slice(*span)]], span)):
+        inside = cuts.intersection(range(start + 1, end))
+        if {start, end} <= cuts and len(inside) == 1:
+            cuts -= inside
+    return len(cuts) <= 2
+
+
 def read_model(path: str) -> PieceModel:
+    """The model in a file. One whose pieces don't form in the order of their scores is refused: its ids would be wrong."""
     with open(path, "rb") as file:
         proto = file.read()
     model = sentencepiece.SentencePieceProcessor(model_proto=proto)
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     pieces = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in plain]
+    rank = {piece: at for at, (piece, _, _) in enumerate(sorted(pieces, key=lambda p: -p[2]))}
+    if not all(_forms(piece, rank) for piece in rank):
+        raise ValueError(f"{path}: pieces that merges in the order of their scores don't build")
     first_byte = model.piece_to_id("<0x00>")
     texts = [b""] * len(ids)
     for piece, i, _ in pieces:
