@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancraft.functions.money import final_amount, money_sum0
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.schemas import FIXED_TABLES
+from plancraft.session import cut_lineage
 
 # Declared column checks per table: (check name, condition that marks a violation).
 # Range checks let NULL pass; enumeration checks do not.
@@ -203,18 +205,24 @@ def check_foreign_keys(tables) -> DataFrame:
 
 
 def flag_violations(tables, name: str) -> DataFrame:
-    """The table's rows with ``violations``: the names of every check, key and reference each row breaks."""
+    """The table's rows with ``violations``: the names of every check, key and reference each row breaks.
+
+    Repeated keys and missing parents are found on the key columns alone. They
+    are few, so they go to the rows, and the whole rows are not shuffled.
+    """
     df = tables.table(name)
     names: list[Column] = [F.when(cond, F.lit(f"{name}.{check}")) for check, cond in column_checks().get(name, [])]
     for i, cols in enumerate(UNIQUE_KEYS.get(name, [])):
         dup = duplicate_keys(df, cols).select(*[F.col(c).alias(f"_u{i}_{c}") for c in cols], F.lit(True).alias(f"_u{i}"))
+        dup = broadcast_if_small(cut_lineage(dup))
         cond = reduce(lambda a, b: a & b, [df[c] == dup[f"_u{i}_{c}"] for c in cols])
         df = df.join(dup, cond, "left").drop(*[f"_u{i}_{c}" for c in cols])
         names.append(F.when(F.col(f"_u{i}"), F.lit(f"{name}.unique({','.join(cols)})")))
     for j, (child, col, parent, key) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == name):
-        pk = _parent_keys(tables, parent, key).select(F.col("_pk").alias(f"_f{j}"))
-        df = df.join(pk, _spread(df[col].cast("bigint"), _row_id(df)) == pk[f"_f{j}"], "left")
-        names.append(F.when(F.col(col).isNotNull() & F.col(f"_f{j}").isNull(), F.lit(f"{name}.{col}->{parent}")))
+        used = tables.table(name).select(F.col(col).cast("bigint").alias(f"_f{j}")).filter(F.col(f"_f{j}").isNotNull()).distinct()
+        missing = used.join(_parent_keys(tables, parent, key), F.col(f"_f{j}") == F.col("_pk"), "left_anti")
+        df = df.join(broadcast_if_small(cut_lineage(missing)), F.col(col).cast("bigint") == F.col(f"_f{j}"), "left")
+        names.append(F.when(F.col(f"_f{j}").isNotNull(), F.lit(f"{name}.{col}->{parent}")))
     helper = [c for c in df.columns if c.startswith("_u") or c.startswith("_f")]
     return df.withColumn("violations", F.array_compact(F.array(*names))).drop(*helper)
 

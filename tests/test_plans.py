@@ -7,6 +7,8 @@ import re
 import pytest
 
 from plancraft import jobs
+from plancraft.operators.integrity import flag_violations
+from plancraft.sources.tables import load_tables
 
 FACT_JOBS = [
     "budget_variance",
@@ -54,3 +56,16 @@ def test_fact_scan_prunes_columns(spark, small_dir):
     for cols in fact_scans:
         names = {c.split("#")[0] for c in cols.split(",")}
         assert names <= {"budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id", "original_amount", "adjusted_amount"}
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for large tables: nothing is broadcast unless the code asks for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_checked_rows_are_not_shuffled(spark, small_dir, no_small_tables):
+    plan = _plan(flag_violations(load_tables(spark, small_dir), "budget_line_item"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
