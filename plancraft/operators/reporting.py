@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plancraft.functions.codes import entity_code
 from plancraft.functions.money import final_amount, money_sum, money_sum0
 from plancraft.operators.hierarchy import DEFAULT_AS_OF, explode_hierarchy
+from plancraft.operators.joins import broadcast_if_small
 from plancraft.operators.positions import number_rows
 from plancraft.session import cut_lineage
 
@@ -121,10 +122,11 @@ def consolidation_summary(
         money_sum0("reporting_currency_amount").alias("reporting_currency_amount"),
         F.count(F.lit(1)).alias("line_count"),
     )
+    # One cost center may hold a large share of the cells, so labels go to the cells, not cells to their labels.
     return (
-        sums.join(headers.select("budget_header_id", "budget_code"), "budget_header_id")
+        sums.join(broadcast_if_small(headers.select("budget_header_id", "budget_code")), "budget_header_id")
         .join(F.broadcast(accounts.select("gl_account_id", "account_number", "account_type")), "gl_account_id")
-        .join(cost_centers.select("cost_center_id", "cost_center_code"), "cost_center_id")
+        .join(broadcast_if_small(cost_centers.select("cost_center_id", "cost_center_code")), "cost_center_id")
         .join(F.broadcast(periods.select("fiscal_period_id", "fiscal_year", "fiscal_month")), "fiscal_period_id")
         .select(
             "budget_header_id",

@@ -69,3 +69,7 @@ def no_small_tables(spark):
 def test_checked_rows_are_not_shuffled(spark, small_dir, no_small_tables):
     plan = _plan(flag_violations(load_tables(spark, small_dir), "budget_line_item"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_labels_go_to_the_summed_cells(spark, small_dir, no_small_tables):
+    assert "SortMergeJoin" not in _plan(jobs.consolidation_summary(spark, small_dir))
