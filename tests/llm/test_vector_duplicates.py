@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from plancraft.llm import vector_duplicates
+from plancraft.llm.texts import lookup
 from plancraft.llm.vector_duplicates import near_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, v string, n_links int"
@@ -65,3 +66,14 @@ def test_few_vectors(spark, vectors):
     assert len(got) == len(vectors)
     linked = len(vectors) - 1 if vectors and vectors[0] else 0
     assert all(r["n_links"] == linked and r["component_id"] == (0 if linked else r["vec_id"]) for r in got)
+
+
+def test_tables_that_grow_are_not_broadcast(spark):
+    """A table repeated for every salt is many times larger than the planner takes it for, so it must not pass the driver."""
+    rows = spark.range(100).selectExpr("id", "id % 7 AS k")
+    found = lookup(rows, spark.range(5).selectExpr("id AS k", "10 * id AS v"), "k", "id")
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["id"], r["v"]) for r in found.collect()} == {(i, 10 * (i % 7) if i % 7 < 5 else None) for i in range(100)}
+    linked = near_vectors(table(spark, [[1.0] * 16, [1.0] * 16, None]))
+    assert "BroadcastExchange" not in linked._jdf.queryExecution().executedPlan().toString()
+    assert {r["vec_id"]: r["n_links"] for r in linked.collect()} == {0: 1, 1: 1, 2: 0}
