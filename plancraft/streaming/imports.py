@@ -113,8 +113,11 @@ def _rewrite(df: DataFrame, path: str) -> None:
 
 
 def _overwrite_batches(df: DataFrame, path: str) -> None:
-    """Replace the folders of the batches present in ``df``, leaving other batches as they are."""
-    df.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(path)
+    """Replace the folders of the batches present in ``df``, leaving other batches as they are.
+
+    Rows are first brought together by batch, so that a folder gets few files however many tasks there are.
+    """
+    df.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def import_stream(tables: PlanningTables, source_path: str, out_dir: str, run: Run) -> DataFrame:

@@ -21,6 +21,18 @@ def test_streamed_import_equals_batch_import(spark, small_dir):
     assert streamed == batch
 
 
+def test_import_resolves_delivered_rows_once(spark, small_dir):
+    plan = jobs.import_error_summary(spark, small_dir)._jdf.queryExecution().toString()
+    assert "budget_import.parquet" not in plan
+
+
+def test_verdicts_of_a_batch_lie_in_one_file(spark, scratch_dir):
+    rows = spark.range(0, 400, 1, 8).selectExpr("string(id % 5) as batch_id", "id as line_no")
+    import_stream._overwrite_batches(rows, scratch_dir)
+    files = spark.read.parquet(scratch_dir).selectExpr("batch_id", "input_file_name() as file").distinct()
+    assert files.count() == 5
+
+
 def test_import_restart_applies_nothing_twice(spark, small_dir, scratch_dir):
     tables = load_tables(spark, small_dir)
     run = Run("restart-test")
