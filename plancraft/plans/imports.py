@@ -11,6 +11,7 @@ from plancraft.operators import imports as I
 from plancraft.operators.positions import assign_ids
 from plancraft.plans.run import Run, conform_to, max_id, save
 from plancraft.schemas import SCHEMAS
+from plancraft.session import stored
 from plancraft.sources.tables import PlanningTables
 
 CELL = I.CELL
@@ -30,35 +31,46 @@ class ImportRun:
 
 
 def import_budgets(
-    tables: PlanningTables, out_dir: str, run: Run, raw: DataFrame | None = None, batches: DataFrame | None = None
+    tables: PlanningTables,
+    out_dir: str,
+    run: Run,
+    raw: DataFrame | None = None,
+    batches: DataFrame | None = None,
+    earlier: ImportRun | None = None,
 ) -> ImportRun:
     """Validate and load delivered import batches into their target budgets.
 
     ``raw`` and ``batches`` default to the ``budget_import`` and
-    ``import_batch`` tables. Writes ``verdicts`` (one per staged row, in batch
-    apply order and line number), ``inserted`` (new BULK_IMPORT lines carrying
-    their batch id), ``updated`` (existing lines with the imported amounts and
-    spread method; the last batch in apply order wins), ``refused`` (INSERTED
-    rows whose cell is taken, which change nothing), ``quarantine``
+    ``import_batch`` tables. ``earlier`` is a load whose changes the budget
+    lines don't show yet; they are then taken as it left them.
+
+    Writes ``verdicts`` (one per staged row, in batch apply order and line
+    number), ``inserted`` (new BULK_IMPORT lines carrying their batch id),
+    ``updated`` (existing lines with the imported amounts and spread method;
+    the last batch in apply order wins), ``refused`` (INSERTED rows whose cell
+    is taken, which change nothing), ``quarantine``
     (rejected rows with 'CODE: message' texts) and the three batch reports.
     """
     raw = tables.budget_import if raw is None else raw
     batches = tables.import_batch if batches is None else batches
+    rows = I.resolved_rows(raw, batches, tables.gl_account, tables.cost_center, tables.fiscal_period)
+    # The import concerns only the lines in delivered cells: one pass over all lines finds them.
+    lines = I.named_lines(tables.budget_line_item, rows)
+    last_id = max_id(tables.budget_line_item, "budget_line_item_id")
+    if earlier:
+        unchanged = lines.join(earlier.updated.select("budget_line_item_id"), "budget_line_item_id", "left_anti").select(*lines.columns)
+        lines = unchanged.unionByName(I.named_lines(earlier.updated.unionByName(earlier.inserted), rows))
+        last_id = max(last_id, max_id(earlier.inserted, "budget_line_item_id"))
+    lines = stored(lines, "named_lines")
     # Written in apply order (batch order, then file line), a stable row order for every reader.
-    verdicts = save(
-        I.import_verdicts(raw, batches, tables.gl_account, tables.cost_center, tables.fiscal_period, tables.budget_line_item).orderBy(
-            "batch_order", "line_no"
-        ),
-        out_dir,
-        "verdicts",
-    )
-    applied, taken = I.split_applied(verdicts, tables.budget_line_item)
+    verdicts = save(I.row_verdicts(rows, lines).orderBy("batch_order", "line_no"), out_dir, "verdicts")
+    applied, taken = I.split_applied(verdicts, lines)
     refused = save(taken.select("batch_id", "line_no", "target_budget_header_id", *CELL), out_dir, "refused")
     # Per target cell: the first applying batch creates the line, the last one sets its amounts.
     w_last = Window.partitionBy("target_budget_header_id", *CELL).orderBy(F.col("batch_order").desc(), F.col("line_no").desc())
     latest = applied.withColumn("_rn", F.row_number().over(w_last)).filter("_rn = 1").drop("_rn")
     wanted = latest.select("target_budget_header_id", *CELL)
-    existing = tables.budget_line_item.select(
+    existing = lines.select(
         F.col("budget_header_id").alias("target_budget_header_id"), *CELL, "budget_line_item_id"
     ).join(wanted, ["target_budget_header_id", *CELL], "left_semi")
     first_batch = (
@@ -81,9 +93,7 @@ def import_budgets(
         F.lit(run.user_id).cast("bigint").alias("last_modified_by_user_id"),
         run.ts().alias("last_modified_date_time"),
     )
-    inserted_rows = assign_ids(
-        inserted_rows, ["budget_header_id", *CELL], max_id(tables.budget_line_item, "budget_line_item_id"), "budget_line_item_id"
-    )
+    inserted_rows = assign_ids(inserted_rows, ["budget_header_id", *CELL], last_id, "budget_line_item_id")
     inserted = save(conform_to(inserted_rows, SCHEMAS["budget_line_item"]), out_dir, "inserted", ["budget_header_id"])
     changes = latest.join(existing, ["target_budget_header_id", *CELL]).select(
         "budget_line_item_id",
@@ -92,7 +102,7 @@ def import_budgets(
         F.col("spread_method_code").alias("_s"),
         F.col("batch_id").alias("_batch"),
     )
-    updated_rows = tables.budget_line_item.join(changes, "budget_line_item_id").select(
+    updated_rows = lines.join(changes, "budget_line_item_id").select(
         *[
             {
                 "original_amount": F.col("_o").alias("original_amount"),
@@ -154,7 +164,4 @@ def import_corrections(tables: PlanningTables, first: ImportRun, corrections: Da
     them, and written like any import.
     """
     rows = tables.budget_import.dropDuplicates(["batch_id", "line_no"]).join(corrections, ["batch_id", "line_no"])
-    lines = tables.budget_line_item
-    kept = lines.join(first.updated.select("budget_line_item_id"), "budget_line_item_id", "left_anti").select(*lines.columns)
-    loaded = kept.unionByName(first.updated).unionByName(first.inserted)
-    return import_budgets(tables.replace(budget_line_item=loaded), out_dir, run, raw=rows)
+    return import_budgets(tables, out_dir, run, raw=rows, earlier=first)

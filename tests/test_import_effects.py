@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plancraft.plans.imports import import_budgets
+from plancraft.plans.imports import import_budgets, import_corrections
 from plancraft.plans.run import Run
 from plancraft.schemas import SCHEMAS
 from plancraft.sources.tables import load_tables
@@ -76,3 +76,23 @@ def test_late_earlier_batch_clears_what_a_later_one_wrote(spark, small_dir, scra
     changes = spark.read.parquet(f"{out}/line_changes").collect()
     assert [(r["batch_id"], int(r["original_amount"])) for r in changes] == [("007", 7)]
     assert {r["batch_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"008"}
+
+
+def test_a_second_load_reads_the_lines_no_more_often_than_the_first(spark, small_dir, scratch_dir):
+    t = load_tables(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    lines = t.budget_line_item.filter(counted("budget_line_item_id"))
+    n, read.value = t.budget_line_item.count(), 0
+    first = import_budgets(t.replace(budget_line_item=lines), f"{scratch_dir}/first", RUN)
+    # Once for the lines in delivered cells and once for the largest id.
+    assert 0 < read.value <= 2 * n
+    read.value = 0
+    rejected = first.verdicts.filter("action = 'REJECTED'").selectExpr("batch_id", "line_no", "2L as cost_center_id")
+    import_corrections(t.replace(budget_line_item=lines), first, rejected, f"{scratch_dir}/second", RUN)
+    assert 0 < read.value <= 2 * n
