@@ -163,5 +163,5 @@ def import_corrections(tables: PlanningTables, first: ImportRun, corrections: Da
     judged as one new delivery of it, against the budgets as the first load left
     them, and written like any import.
     """
-    rows = tables.budget_import.dropDuplicates(["batch_id", "line_no"]).join(corrections, ["batch_id", "line_no"])
+    rows = tables.budget_import.join(corrections, ["batch_id", "line_no"])
     return import_budgets(tables, out_dir, run, raw=rows, earlier=first)
